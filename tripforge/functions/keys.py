@@ -40,7 +40,7 @@ def folder_number(path: Col, name: str) -> Column:
     return F.when(digits != "", digits.try_cast("bigint"))
 
 
-def month_key(root: Col, year: Col, month: Col, layer: str = "bronze",
+def month_key(year: Col, month: Col, layer: str = "bronze",
               prefix: str = "yellow_tripdata") -> Column:
     """``<layer>/year=YYYY/month=MM/<prefix>_YYYY-MM.parquet`` for a month."""
     return F.format_string(f"{layer}/year=%d/month=%02d/{prefix}_%d-%02d.parquet",
