@@ -7,10 +7,6 @@ object and a rerun re-lands exactly the months still missing.
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,40 +25,44 @@ LANDING_SCHEMA = T.StructType([
 _CHUNK = 8 << 20
 
 
-def _open_source(location: str, timeout: float):
-    if location.startswith(("http://", "https://")):
-        import urllib.request
-        return urllib.request.urlopen(location, timeout=timeout)
-    from pyarrow import fs as pafs
-    import os
-    uri = location if "://" in location else "file://" + os.path.abspath(location)
-    filesystem, path = pafs.FileSystem.from_uri(uri)
-    return filesystem.open_input_stream(path)
-
-
 def _copier(lake_root: str, publisher_root: str, fetch_root: str | None, timeout: float):
-    def copy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Executor-side copy. Self-contained (standard library, pandas and
+    pyarrow only) so executors need nothing but those installed."""
+    chunk_size = _CHUNK
+
+    def copy(batches):
         import os
+        import urllib.request
+        import uuid
+        import pandas as pd
         from pyarrow import fs as pafs
+
+        def open_source(location):
+            if location.startswith(("http://", "https://")):
+                return urllib.request.urlopen(location, timeout=timeout)
+            src_uri = location if "://" in location else "file://" + os.path.abspath(location)
+            src_fs, src_path = pafs.FileSystem.from_uri(src_uri)
+            return src_fs.open_input_stream(src_path)
+
         uri = lake_root if "://" in lake_root else "file://" + os.path.abspath(lake_root)
         filesystem, base = pafs.FileSystem.from_uri(uri)
         base = base.rstrip("/")
+        pub = publisher_root.rstrip("/")
         for batch in batches:
             out = []
             for key, url in zip(batch["key"], batch["url"]):
                 source = url
-                if fetch_root and url.startswith(publisher_root.rstrip("/") + "/"):
-                    source = fetch_root.rstrip("/") + url[len(publisher_root.rstrip("/")):]
+                if fetch_root and url.startswith(pub + "/"):
+                    source = fetch_root.rstrip("/") + url[len(pub):]
                 final = f"{base}/{key}"
-                parent = final.rsplit("/", 1)[0]
-                temp = f"{parent}/.{final.rsplit('/', 1)[1]}.{uuid.uuid4().hex}.tmp"
+                parent, name = final.rsplit("/", 1)
+                temp = f"{parent}/.{name}.{uuid.uuid4().hex}.tmp"
                 try:
                     filesystem.create_dir(parent, recursive=True)
                     copied = 0
-                    with _open_source(source, timeout) as src, \
-                            filesystem.open_output_stream(temp) as dst:
+                    with open_source(source) as src, filesystem.open_output_stream(temp) as dst:
                         while True:
-                            chunk = src.read(_CHUNK)
+                            chunk = src.read(chunk_size)
                             if not chunk:
                                 break
                             dst.write(chunk)

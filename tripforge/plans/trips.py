@@ -183,3 +183,20 @@ def monthly_fact_all_years(spark: SparkSession, tables_dir: str,
     years, read from both file layouts."""
     rows = scan_mixed_schemas(spark, tables_dir, years)
     return gold.monthly_fact(cleaning.drop_any_null(rows, TRIP_COLUMNS))
+
+
+def seasonal_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekday and month-of-year seasonality of silver trips and revenue."""
+    from tripforge.operators.trends import seasonal_pattern as pattern
+    return pattern(silver_rows(spark, tables_dir))
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str, horizon: int = 3) -> DataFrame:
+    """Trips and revenue for the months after the last processed month, from
+    the linear trend of the monthly fact over the processed files' months."""
+    from tripforge.functions.keys import folder_number
+    from tripforge.operators.trends import demand_forecast as forecast
+    silver = silver_rows(spark, tables_dir)
+    basis = silver.select(folder_number(SILVER_FILE, "year").alias("year"),
+                          folder_number(SILVER_FILE, "month").alias("month")).distinct()
+    return forecast(gold.monthly_fact(silver), basis, horizon)

@@ -8,9 +8,6 @@ URI that pyarrow and Spark both understand (local paths, ``file://``,
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,14 +63,21 @@ def list_store(spark: SparkSession, lake_root: str, store: str) -> DataFrame:
 
 
 def _check_files(lake_root: str, required: list[str]):
-    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Executor-side footer check. Self-contained (standard library, pandas
+    and pyarrow only) so executors need nothing but those installed."""
+    def check(batches):
+        import os
+        import pandas as pd
         import pyarrow.parquet as pq
-        filesystem, base = _fs(lake_root)
+        from pyarrow import fs as pafs
+        uri = lake_root if "://" in lake_root else "file://" + os.path.abspath(lake_root)
+        filesystem, base = pafs.FileSystem.from_uri(uri)
+        base = base.rstrip("/")
         need = {c.lower() for c in required}
         for batch in batches:
             out = []
             for key in batch["path"]:
-                full = f"{base.rstrip('/')}/{key}"
+                full = f"{base}/{key}"
                 try:
                     size = filesystem.get_file_info(full).size
                     if not size:
@@ -152,3 +156,22 @@ def read_checked_trip_files(spark: SparkSession, lake_root: str, checks: DataFra
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def read_text_lines(spark: SparkSession, lake_root: str, prefix: str,
+                    suffix: str = ".csv") -> DataFrame:
+    """Lines of the text files under ``<lake_root>/<prefix>`` whose names end
+    in ``suffix`` (any case): ``path`` (key below the root), ``line_no``
+    (1-based) and ``line``. Line order within a file follows the byte offset
+    of its split and the position inside the split."""
+    from pyspark.sql import Window
+    root = lake_root.rstrip("/")
+    raw = (spark.read.option("recursiveFileLookup", True).text(f"{root}/{prefix}")
+           .select(F.col("_metadata.file_path").alias("_file"),
+                   F.col("_metadata.file_block_start").alias("_block"),
+                   F.monotonically_increasing_id().alias("_seq"), F.col("value").alias("line")))
+    top = prefix.split("/", 1)[0]
+    key = F.regexp_extract("_file", rf".*/({top}/.*)$", 1)
+    rows = raw.where(F.lower("_file").endswith(suffix.lower())).withColumn("path", key)
+    w = Window.partitionBy("_file").orderBy("_block", "_seq")
+    return rows.select("path", F.row_number().over(w).cast("bigint").alias("line_no"), "line")
