@@ -14,8 +14,10 @@ from tripforge.schemas import (REQUIRED_MEASURES, SILVER_FILE, SOURCE_FILE, SOUR
                                TRIP_COLUMNS)
 
 
-def _floating(df: DataFrame, name: str) -> bool:
-    return isinstance(df.schema[name].dataType, (T.DoubleType, T.FloatType))
+def floating_columns(df: DataFrame) -> set[str]:
+    """Names of the frame's floating-point columns (schema read once)."""
+    return {f.name for f in df.schema.fields
+            if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
 
 
 def trip_columns_of(df: DataFrame) -> list[str]:
@@ -27,7 +29,8 @@ def trip_columns_of(df: DataFrame) -> list[str]:
 def complete(df: DataFrame, columns: list[str] | None = None) -> Column:
     """True when none of ``columns`` is NULL or NaN (all trip columns by default)."""
     cols = columns if columns is not None else trip_columns_of(df)
-    conds = [~is_missing(c, _floating(df, c)) for c in cols]
+    floating = floating_columns(df)
+    conds = [~is_missing(c, c in floating) for c in cols]
     return reduce(lambda a, b: a & b, conds, F.lit(True))
 
 

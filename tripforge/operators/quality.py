@@ -5,20 +5,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tripforge.functions.calendar import month_of, year_of
 from tripforge.functions.keys import folder_number, in_month_folders
 from tripforge.functions.missing import (count_present, is_missing, plain_mean,
                                          sum_skip_missing)
-from tripforge.operators.cleaning import complete
+from tripforge.operators.cleaning import complete, floating_columns
 from tripforge.schemas import SOURCE_FILE, SOURCE_ROW, TRIP_COLUMNS
 
 
-def _floating(df: DataFrame, name: str) -> bool:
-    return isinstance(df.schema[name].dataType, (T.DoubleType, T.FloatType))
-
-
 def cleaning_summary(bronze: DataFrame, layer: str = "bronze", year: int = 2024) -> DataFrame:
     """Per file: rows read, kept by the complete-row cleaning, dropped, and the
     number of rows in which each trip column is missing (only counts above 0).
@@ -26,7 +21,8 @@ def cleaning_summary(bronze: DataFrame, layer: str = "bronze", year: int = 2024)
     One aggregation pass; the per-column counts are partial sums, so a file of
     any size is summarised without gathering its rows.
     """
-    counts = [F.sum(is_missing(c, _floating(bronze, c)).cast("bigint")).alias(c)
+    floating = floating_columns(bronze)
+    counts = [F.sum(is_missing(c, c in floating).cast("bigint")).alias(c)
               for c in TRIP_COLUMNS]
     per_file = bronze.groupBy(SOURCE_FILE).agg(
         F.count(F.lit(1)).alias("rows_read"),
