@@ -172,3 +172,19 @@ def test_streaming_monthly_fact_equals_batch(spark, scratch):
         [tuple(r[c.name] for c in TRIP_SCHEMA.fields) for r in rows], TRIP_SCHEMA))
     assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == \
         sorted(tuple(r) for r in batch.collect())
+
+
+def test_gold_from_silver_lake_dead_letters_bad_silver(spark, lake, scratch):
+    cleaning.bronze_to_silver(spark, lake, f"{scratch}/w", 2024)
+    # A made-up silver file without the airport fee column, and a zero-byte one.
+    write_trips(lake, "silver/year=2024/month=05/old.parquet", [trip_row(0, 5)],
+                LEGACY.remove(LEGACY.get_field_index("airport_fee")))
+    write_bytes(lake, "silver/year=2024/month=05/zero.parquet", b"")
+    from tripforge.jobs.gold import silver_lake_to_gold
+    counts = {r.table: r.rows for r in silver_lake_to_gold(
+        spark, lake, f"{scratch}/gold", f"{scratch}/gw", dead_letter_path=f"{scratch}/dl").collect()}
+    silver = read_silver(spark, f"{lake}/silver").where(~F.col("silver_file").contains("month=05"))
+    assert counts["TotalAggregatedFact"] == gold.monthly_fact(silver).count()
+    dl = {(r.stage, r.source_key) for r in read_dead_letters(spark, f"{scratch}/dl").collect()}
+    assert dl == {("gold", "silver/year=2024/month=05/old.parquet"),
+                  ("gold", "silver/year=2024/month=05/zero.parquet")}

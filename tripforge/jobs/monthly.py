@@ -14,13 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripforge.jobs.cleaning import bronze_to_silver
-from tripforge.jobs.gold import silver_to_gold
+from tripforge.jobs.gold import silver_lake_to_gold
 from tripforge.jobs.ingest import ingest_bronze
 from tripforge.jobs.warehouse import load_warehouse
 from tripforge.operators.files import DEFAULT_MONTHS, PUBLISHER_ROOT, month_manifest
 from tripforge.schemas import STAR_TABLE_NAMES
 from tripforge.sinks.dead_letters import append_dead_letters, dead_letters
-from tripforge.sinks.silver import read_silver
 from tripforge.sinks.star_tables import read_star_table
 from tripforge.sources.lake import list_store, read_text_lines
 
@@ -47,7 +46,7 @@ def monthly_run(spark: SparkSession, lake_root: str, warehouse_root: str, work_d
     bronze_to_silver(spark, root, f"{work}/clean", year, dead_letter_path=dl)
 
     gold_prefix = f"gold/batch={batch}"
-    silver_to_gold(spark, read_silver(spark, f"{root}/silver"), f"{root}/{gold_prefix}", "all")
+    silver_lake_to_gold(spark, root, f"{root}/{gold_prefix}", f"{work}/gold", "all", dl)
 
     lines = read_text_lines(spark, root, gold_prefix)
     decisions = load_warehouse(spark, lines, warehouse_root, f"{work}/load", "replace")
