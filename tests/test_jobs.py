@@ -188,3 +188,15 @@ def test_gold_from_silver_lake_dead_letters_bad_silver(spark, lake, scratch):
     dl = {(r.stage, r.source_key) for r in read_dead_letters(spark, f"{scratch}/dl").collect()}
     assert dl == {("gold", "silver/year=2024/month=05/old.parquet"),
                   ("gold", "silver/year=2024/month=05/zero.parquet")}
+
+
+def test_silver_to_jdbc_dead_letters_each_failing_file(spark, lake, scratch):
+    cleaning.bronze_to_silver(spark, lake, f"{scratch}/w", 2024)
+    from tripforge.jobs.jdbc_load import silver_to_jdbc
+    # No database is started in the tests: an unknown JDBC URL makes every file fail.
+    run = silver_to_jdbc(spark, f"{lake}/silver", "jdbc:tripforge-none://nowhere/db",
+                         dead_letter_path=f"{scratch}/dl")
+    assert (run.files, run.failed) == (2, 2)
+    dl = {(r.stage, r.source_key) for r in read_dead_letters(spark, f"{scratch}/dl").collect()}
+    assert dl == {("jdbc", JAN.replace("bronze/", "silver/")),
+                  ("jdbc", FEB.replace("bronze/", "silver/"))}

@@ -35,3 +35,10 @@ def day_of_week(ts: Col) -> Column:
 def holiday_flag(month: Col) -> Column:
     """'Holiday' for every December day, 'Regular' otherwise (also for a missing month)."""
     return F.when(_c(month) == 12, F.lit("Holiday")).otherwise(F.lit("Regular"))
+
+
+def pickup_time(value: Col) -> Column:
+    """A pickup time as local wall-clock TIMESTAMP_NTZ. Text is parsed as
+    written; under ANSI mode a value that is not a time fails the query, as a
+    file with an unreadable pickup time should not be half-summarised."""
+    return _c(value).cast("timestamp_ntz")
