@@ -5,10 +5,15 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import duck_over, duck_rows, same_rows, spark_rows
-from tripforge.plans import trips
+from tripforge.plans import lake, trips, warehouse
 from tripforge.plans.sql import available, reference_sql
 
-REPORTS = [n for n in available() if hasattr(trips, n)]
+MODULES = (trips, lake, warehouse)
+REPORTS = [n for n in available() if any(hasattr(m, n) for m in MODULES)]
+
+
+def report(name):
+    return next(getattr(m, name) for m in MODULES if hasattr(m, name))
 
 
 @pytest.fixture(scope="module")
@@ -18,8 +23,12 @@ def con(tables_small):
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_report_matches_sql(spark, tables_small, con, name):
-    df = getattr(trips, name)(spark, tables_small)
+    df = report(name)(spark, tables_small)
     expected_cols = [d[0] for d in con.execute(reference_sql(name)).description]
     assert df.columns == expected_cols
     problems = same_rows(spark_rows(df), duck_rows(con, reference_sql(name)))
     assert not problems, problems
+
+
+def test_every_statement_has_a_report():
+    assert set(available()) == set(REPORTS)
