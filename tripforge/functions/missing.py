@@ -41,20 +41,32 @@ def count_present(c: Col) -> Column:
     return F.count(present(c))
 
 
-def _exact_sum(c: Col) -> Column:
-    """Sum of the values taken to two decimals, NULL when none is left.
+def _present_sql(name: str) -> str:
+    return f"nanvl(`{name}`, CAST(NULL AS DOUBLE))"
 
-    Small values use DECIMAL(8,2), whose sums Spark keeps as longs; the rest a
-    DECIMAL(18,2). A value that cannot be represented (infinity) is skipped.
+
+def exact_sum_sql(name: str) -> str:
+    """SQL of the sum of a column's values taken to two decimals, NULL when
+    none is left.
+
+    Values below a million use DECIMAL(8,2), whose sums Spark keeps as longs;
+    the rest a DECIMAL(18,2). A value that cannot be represented (infinity)
+    is skipped. Written as one SQL expression so that building it costs one
+    call into the JVM.
     """
-    v = present(c)
-    small = F.when(F.abs(v) < _COMPACT_LIMIT, v).try_cast(T.DecimalType(8, SUM_SCALE))
-    large = F.when(F.abs(v) >= _COMPACT_LIMIT, v).try_cast(T.DecimalType(18, SUM_SCALE))
-    s_small = F.sum(small).cast(T.DecimalType(38, SUM_SCALE))
-    s_large = F.sum(large).cast(T.DecimalType(38, SUM_SCALE))
-    both = F.coalesce(s_small, F.lit(0).cast(T.DecimalType(38, SUM_SCALE))) + F.coalesce(
-        s_large, F.lit(0).cast(T.DecimalType(38, SUM_SCALE)))
-    return F.when(s_small.isNull() & s_large.isNull(), F.lit(None)).otherwise(both)
+    v = _present_sql(name)
+    limit = repr(_COMPACT_LIMIT)
+    small = f"sum(try_cast(CASE WHEN abs({v}) < {limit} THEN {v} END AS DECIMAL(8,{SUM_SCALE})))"
+    large = f"sum(try_cast(CASE WHEN abs({v}) >= {limit} THEN {v} END AS DECIMAL(18,{SUM_SCALE})))"
+    wide = f"DECIMAL(38,{SUM_SCALE})"
+    return (f"CASE WHEN {small} IS NULL AND {large} IS NULL THEN NULL "
+            f"ELSE coalesce(CAST({small} AS {wide}), 0) + coalesce(CAST({large} AS {wide}), 0) END")
+
+
+def _name(c: Col) -> str:
+    if not isinstance(c, str):
+        raise TypeError("exact sums take a column name")
+    return c
 
 
 def sum_skip_missing(c: Col, exact: bool = True) -> Column:
@@ -63,7 +75,7 @@ def sum_skip_missing(c: Col, exact: bool = True) -> Column:
     ``exact`` sums values taken to two decimals; otherwise plain doubles.
     """
     if exact:
-        return F.coalesce(_exact_sum(c).cast("double"), F.lit(0.0))
+        return F.expr(f"coalesce(CAST({exact_sum_sql(_name(c))} AS DOUBLE), 0D)")
     return F.coalesce(F.sum(present(c)), F.lit(0.0))
 
 
@@ -72,9 +84,13 @@ def mean_skip_missing(c: Col, exact: bool = True) -> Column:
 
     NULL when the group has no present value.
     """
+    if exact:
+        name = _name(c)
+        n = f"count({_present_sql(name)})"
+        total = f"coalesce(CAST({exact_sum_sql(name)} AS DOUBLE), 0D)"
+        return F.expr(f"CASE WHEN {n} > 0 THEN {total} / {n} END")
     n = count_present(c)
-    total = _exact_sum(c).cast("double") if exact else F.sum(present(c))
-    return F.when(n > 0, F.coalesce(total, F.lit(0.0)) / n)
+    return F.when(n > 0, F.coalesce(F.sum(present(c)), F.lit(0.0)) / n)
 
 
 def plain_mean(c: Col) -> Column:
