@@ -200,3 +200,14 @@ def test_silver_to_jdbc_dead_letters_each_failing_file(spark, lake, scratch):
     dl = {(r.stage, r.source_key) for r in read_dead_letters(spark, f"{scratch}/dl").collect()}
     assert dl == {("jdbc", JAN.replace("bronze/", "silver/")),
                   ("jdbc", FEB.replace("bronze/", "silver/"))}
+
+
+def test_legacy_layout_is_cleaned_into_current_schema(spark, lake, scratch):
+    cleaning.bronze_to_silver(spark, lake, f"{scratch}/w", 2023)
+    silver = read_silver(spark, f"{lake}/silver")
+    rows = silver.collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert r.silver_file == "silver/year=2023/month=12/yellow_tripdata_2023-12.parquet"
+    assert (r.VendorID, r.passenger_count, r.RatecodeID, r.Airport_fee) == (1, 1, 1, 0.0)
+    assert dict(silver.dtypes)["PULocationID"] == "bigint"
