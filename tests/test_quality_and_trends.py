@@ -8,6 +8,7 @@ import math
 from pathlib import Path
 
 import pandas as pd
+from pyspark.sql import functions as F
 import pytest
 
 from tripforge.operators import quality, trends
@@ -94,3 +95,19 @@ def test_seasonal_pattern_brute_force(spark):
         assert row.avg_daily_trips == pytest.approx(part.trips.mean())
         assert row.trips_index == pytest.approx(part.trips.mean() / overall)
     assert sum(r.share_of_trips for k, r in got.items() if k[0] == "month") == pytest.approx(1.0)
+
+
+def test_hourly_demand_brute_force(spark):
+    start = dt.datetime(2024, 1, 1, 0, 30)
+    recs = [(start + dt.timedelta(hours=3 * i), float(i)) for i in range(100)] + [(None, 5.0)]
+    df = spark.createDataFrame(recs, "tpep_pickup_datetime timestamp_ntz, total_amount double")
+    df = df.withColumn("trip_distance", F.lit(2.0))
+    got = {(r.day_of_week, r.hour): (r.trips, r.revenue) for r in trends.hourly_demand(df).collect()}
+    want = {}
+    for ts, amt in recs:
+        if ts is None:
+            continue
+        k = (ts.weekday(), ts.hour)
+        n, s = want.get(k, (0, 0.0))
+        want[k] = (n + 1, s + amt)
+    assert got == want

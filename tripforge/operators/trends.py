@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripforge.functions.calendar import date_of, day_of_week, month_of, year_of
-from tripforge.functions.missing import sum_skip_missing
+from tripforge.functions.missing import mean_skip_missing, sum_skip_missing
 
 
 def daily_totals(trips: DataFrame) -> DataFrame:
@@ -100,3 +100,17 @@ def demand_forecast(monthly: DataFrame, basis: DataFrame, horizon: int = 3,
         (rev_hat + z * sd_r).alias("revenue_high"),
         F.col("basis_months").cast("bigint").alias("basis_months"),
         F.lit("linear_trend").alias("method"))
+
+
+def hourly_demand(trips: DataFrame) -> DataFrame:
+    """Trips, revenue and average distance per weekday (Monday 0) and pickup
+    hour, with each cell's share of the week's trips: the intraday view of
+    the dashboard. Trips without a pickup time are left out."""
+    ts = F.col("tpep_pickup_datetime")
+    cells = trips.where(ts.isNotNull()).groupBy(
+        day_of_week(ts).alias("day_of_week"), F.hour(ts).cast("bigint").alias("hour")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        sum_skip_missing("total_amount").alias("revenue"),
+        mean_skip_missing("trip_distance").alias("avg_trip_distance"))
+    week = Window.partitionBy(F.lit(0))
+    return cells.withColumn("share_of_trips", F.col("trips") / F.sum("trips").over(week))

@@ -200,3 +200,9 @@ def demand_forecast(spark: SparkSession, tables_dir: str, horizon: int = 3) -> D
     basis = silver.select(folder_number(SILVER_FILE, "year").alias("year"),
                           folder_number(SILVER_FILE, "month").alias("month")).distinct()
     return forecast(gold.monthly_fact(silver), basis, horizon)
+
+
+def hourly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and revenue of silver trips per weekday and pickup hour."""
+    from tripforge.operators.trends import hourly_demand as by_hour
+    return by_hour(silver_rows(spark, tables_dir))
