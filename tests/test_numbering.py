@@ -5,8 +5,6 @@ from __future__ import annotations
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import Window
-from pyspark.sql import functions as F
 
 from tripforge.operators import gold
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripforge.functions.calendar import date_of, day_of_week, month_of, year_of
+from tripforge.functions.calendar import date_of, day_of_week, month_of
 from tripforge.functions.missing import mean_skip_missing, sum_skip_missing
 
 
