@@ -16,9 +16,9 @@ def load_warehouse(spark: SparkSession, lines: DataFrame, warehouse_root: str, w
                    mode: str = "replace", tables: list[str] | None = None) -> DataFrame:
     """Load every batch of exported gold CSV text into the star tables.
 
-    Every file of every batch is routed, parsed and typed first; the
-    decisions and the typed rows of accepted batches are written to
-    ``work_dir`` before any star table is touched. Mode 'replace' (default)
+    Every file of every batch is routed, parsed and typed first; the typed
+    rows and the per-batch decisions are written to ``work_dir`` before any
+    star table is touched, and only accepted batches are appended. Mode 'replace' (default)
     overwrites each loaded batch's partition, so a rerun leaves it loaded
     once; 'append' adds another copy. ``tables`` limits which tables are
     written (all four by default). Returns one row per batch: batch, status,
@@ -26,12 +26,13 @@ def load_warehouse(spark: SparkSession, lines: DataFrame, warehouse_root: str, w
     """
     work = work_dir.rstrip("/")
     create_star_tables(spark, warehouse_root)
-    batch_decisions(lines).write.mode("overwrite").parquet(f"{work}/decisions")
+    cast_to_schema(lines).withColumn(BATCH, batch_id("path")).write.mode("overwrite").parquet(
+        f"{work}/typed")
+    typed = spark.read.parquet(f"{work}/typed")
+    batch_decisions(lines, typed).write.mode("overwrite").parquet(f"{work}/decisions")
     decisions = spark.read.parquet(f"{work}/decisions")
     loaded = decisions.where(F.col("status") == "loaded").select(BATCH)
-    typed = cast_to_schema(lines).withColumn(BATCH, batch_id("path"))
-    typed.join(loaded, BATCH, "left_semi").write.mode("overwrite").parquet(f"{work}/typed")
-    accepted = spark.read.parquet(f"{work}/typed")
+    accepted = typed.join(loaded, BATCH, "left_semi")
     for table in tables or STAR_TABLE_NAMES:
         append_rows(accepted.where(F.col("table") == table), warehouse_root, table, mode)
     return decisions
