@@ -111,3 +111,20 @@ def test_hourly_demand_brute_force(spark):
         n, s = want.get(k, (0, 0.0))
         want[k] = (n + 1, s + amt)
     assert got == want
+
+
+def test_duplicates_treat_negative_zero_as_zero(spark):
+    from pyspark.sql import types as T
+    from tripforge.schemas import TRIP_SCHEMA
+    schema = T.StructType(TRIP_SCHEMA.fields + [T.StructField("source_file", T.StringType()),
+                                                T.StructField("source_row", T.LongType())])
+    base = [None] * 19
+    pos, neg = list(base), list(base)
+    pos[4], neg[4] = 0.0, -0.0
+    other = list(base)
+    other[0] = 7
+    df = spark.createDataFrame([tuple(pos) + ("a", 1), tuple(neg) + ("b", 0),
+                                tuple(other) + ("a", 2)], schema)
+    got = [(r.copies, r.files, r.first_file, r.first_row)
+           for r in quality.duplicate_trip_rows(df).collect()]
+    assert got == [(2, 2, "a", 1)]

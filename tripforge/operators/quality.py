@@ -46,11 +46,22 @@ def duplicate_trip_rows(trips: DataFrame) -> DataFrame:
     NaN), with at least two members: size, distinct files, and the smallest
     (file, row) of the group.
 
-    Grouping uses partial aggregation, so a group holding a large share of
-    all rows is combined map-side before the shuffle.
+    Most records are unique, so the exact grouping only sees candidates: a
+    64-bit hash of the trip columns is counted first (a hash aggregate with
+    map-side combining, even for a group holding a large share of all rows),
+    and only rows whose hash occurs twice or more are grouped exactly. A hash
+    collision only adds candidates, which the exact grouping then drops.
     """
+    floating = floating_columns(trips)
+    # Adding 0.0 turns -0.0 into 0.0, which grouping already treats as equal.
+    hashed = F.xxhash64(*[(F.col(c) + F.lit(0.0)) if c in floating else F.col(c)
+                          for c in TRIP_COLUMNS])
+    keyed = trips.withColumn("_h", hashed)
+    candidates = keyed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(
+        F.col("_n") >= 2).select("_h")
+    rows = keyed.join(candidates, "_h", "left_semi")
     first = F.min(F.struct(F.col(SOURCE_FILE).alias("f"), F.col(SOURCE_ROW).alias("r")))
-    groups = trips.groupBy(*TRIP_COLUMNS).agg(
+    groups = rows.groupBy(*TRIP_COLUMNS).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct(SOURCE_FILE).alias("files"),
         first.alias("_first"),
