@@ -140,3 +140,16 @@ def test_load_replace_and_append(spark, lines, scratch):
     load_warehouse(spark, lines, root, f"{work}/3", "append")
     assert read_star_table(spark, root, "TimeDimension").count() == 4
     assert read_star_table(spark, root, "LocationDimension").where("batch = '002-0002'").count() == 0
+
+
+def test_star_tables_in_the_catalog(spark, lines, scratch):
+    from tripforge.sinks.star_tables import register_star_tables
+    root = f"{scratch}/wh"
+    load_warehouse(spark, lines, root, f"{scratch}/work")
+    spark.sql("CREATE DATABASE IF NOT EXISTS star_test")
+    names = register_star_tables(spark, root, "star_test")
+    assert len(names) == 4
+    t = spark.table("star_test.TimeDimension")
+    assert t.count() == 2
+    assert dict(t.dtypes)["date"] == "date" and dict(t.dtypes)["batch"] == "string"
+    spark.sql("DROP DATABASE star_test CASCADE")

@@ -62,3 +62,24 @@ def append_rows(rows: DataFrame, warehouse_root: str, table: str,
     if has_bad:
         return rows.where(F.size("bad_columns") > 0)
     return rows.where(F.lit(False))
+
+
+def register_star_tables(spark: SparkSession, warehouse_root: str,
+                         database: str | None = None) -> list[str]:
+    """Register the four star tables in the session catalog over their
+    folders (created empty when absent) and return their qualified names.
+
+    Tables are external Parquet tables partitioned by batch; their partitions
+    are recovered from the folders, so loads written by :func:`append_rows`
+    show up after a ``REFRESH TABLE``.
+    """
+    create_star_tables(spark, warehouse_root)
+    names = []
+    for table in STAR_TABLE_NAMES:
+        name = f"`{database}`.`{table}`" if database else f"`{table}`"
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in table_schema(table).fields)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
+                  f"PARTITIONED BY ({BATCH}) LOCATION '{table_path(warehouse_root, table)}'")
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        names.append(name)
+    return names
