@@ -8,7 +8,7 @@ URI that pyarrow and Spark both understand (local paths, ``file://``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,13 +33,10 @@ FILE_CHECK_SCHEMA = T.StructType([
 
 
 def _fs(root: str):
-    from pyarrow import fs as pafs
-    return pafs.FileSystem.from_uri(root if "://" in root else "file://" + _abs(root))
-
-
-def _abs(path: str) -> str:
+    """(pyarrow filesystem, path inside it) for a lake root URI or local path."""
     import os
-    return os.path.abspath(path)
+    from pyarrow import fs as pafs
+    return pafs.FileSystem.from_uri(root if "://" in root else "file://" + os.path.abspath(root))
 
 
 def list_store(spark: SparkSession, lake_root: str, store: str) -> DataFrame:
@@ -113,10 +110,6 @@ def isolate_bad_files(files: DataFrame, lake_root: str,
         _check_files(lake_root, required), FILE_CHECK_SCHEMA)
 
 
-def _qualified(spark: SparkSession, lake_root: str, key: str) -> str:
-    return f"{lake_root.rstrip('/')}/{key}"
-
-
 def read_trip_files(spark: SparkSession, lake_root: str, keys: list[str],
                     layer: str = "bronze", complete_rows_only: bool = False) -> DataFrame:
     """Read trip files of one layout as one DataFrame in the current schema,
@@ -127,7 +120,7 @@ def read_trip_files(spark: SparkSession, lake_root: str, keys: list[str],
     missing, tested before the layout is conformed (so a column a layout lacks
     does not empty the file).
     """
-    paths = [_qualified(spark, lake_root, k) for k in keys]
+    paths = [f"{lake_root.rstrip('/')}/{k}" for k in keys]
     raw = spark.read.parquet(*paths)
     key = F.regexp_extract(F.col("_metadata.file_path"), rf".*/({layer}/year=[^/]*/.*)$", 1)
     with_lineage = raw.select("*", key.alias(SOURCE_FILE),
@@ -164,7 +157,6 @@ def read_text_lines(spark: SparkSession, lake_root: str, prefix: str,
     in ``suffix`` (any case): ``path`` (key below the root), ``line_no``
     (1-based) and ``line``. Line order within a file follows the byte offset
     of its split and the position inside the split."""
-    from pyspark.sql import Window
     root = lake_root.rstrip("/")
     raw = (spark.read.option("recursiveFileLookup", True).text(f"{root}/{prefix}")
            .select(F.col("_metadata.file_path").alias("_file"),
