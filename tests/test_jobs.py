@@ -211,3 +211,27 @@ def test_legacy_layout_is_cleaned_into_current_schema(spark, lake, scratch):
     assert r.silver_file == "silver/year=2023/month=12/yellow_tripdata_2023-12.parquet"
     assert (r.VendorID, r.passenger_count, r.RatecodeID, r.Airport_fee) == (1, 1, 1, 0.0)
     assert dict(silver.dtypes)["PULocationID"] == "bigint"
+
+
+def test_monthly_run_chain_is_repeatable(spark, scratch):
+    from tripforge.jobs.monthly import monthly_run
+    lake, pub = f"{scratch}/lake", f"{scratch}/publisher"
+    write_trips(lake, JAN, [trip_row(i, 1) for i in range(6)] + [trip_row(9, 1, VendorID=None)])
+    # February is only at the publisher; the chain has to land it first.
+    write_trips(pub, "yellow_tripdata_2024-02.parquet", [trip_row(i, 2) for i in range(4)])
+    runs = []
+    for attempt in ("r1", "r2"):
+        runs.append({r.table: r.rows for r in monthly_run(
+            spark, lake, f"{scratch}/wh", f"{scratch}/{attempt}", months=[1, 2, 3],
+            fetch_root=pub).collect()})
+    silver = read_silver(spark, f"{lake}/silver")
+    assert silver.count() == 10
+    want = {
+        "TotalAggregatedFact": gold.monthly_fact(silver).count(),
+        "LocationAggregatedFact": gold.pickup_location_fact(silver).count(),
+        "TimeDimension": gold.time_dimension(silver).count(),
+        "LocationDimension": gold.location_dimension(silver).count(),
+    }
+    assert runs[0] == want and runs[1] == want
+    dl = {(r.stage, r.source_key) for r in read_dead_letters(spark, f"{lake}/_dead_letters").collect()}
+    assert dl == {("ingest", "https://trip-data.example.net/yellow/yellow_tripdata_2024-03.parquet")}
