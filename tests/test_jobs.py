@@ -235,3 +235,19 @@ def test_monthly_run_chain_is_repeatable(spark, scratch):
     assert runs[0] == want and runs[1] == want
     dl = {(r.stage, r.source_key) for r in read_dead_letters(spark, f"{lake}/_dead_letters").collect()}
     assert dl == {("ingest", "https://trip-data.example.net/yellow/yellow_tripdata_2024-03.parquet")}
+
+
+def test_land_files_retry_after_a_finished_copy(spark, scratch):
+    src, lake = f"{scratch}/publisher", f"{scratch}/lake"
+    key = "bronze/year=2024/month=01/yellow_tripdata_2024-01.parquet"
+    # Made-up payload; the bronze object stands for an earlier attempt's finished copy.
+    write_bytes(src, "yellow_tripdata_2024-01.parquet", b"x" * 100)
+    write_bytes(lake, key, b"x" * 100)
+    todo = files.month_manifest(spark, 2024, [1]).select("key", "url")
+    row = ingest.land_files(todo, lake, fetch_root=src).first()
+    assert (row.status, row.bytes) == ("landed", 100)
+    write_bytes(lake, key, b"y" * 10)
+    row = ingest.land_files(todo, lake, fetch_root=src).first()
+    assert row.status == "skipped"
+    with open(f"{lake}/{key}", "rb") as fh:
+        assert fh.read() == b"y" * 10

@@ -67,9 +67,14 @@ def _copier(lake_root: str, publisher_root: str, fetch_root: str | None, timeout
                                 break
                             dst.write(chunk)
                             copied += len(chunk)
-                    if filesystem.get_file_info(final).type != pafs.FileType.NotFound:
+                    existing = filesystem.get_file_info(final)
+                    if existing.type != pafs.FileType.NotFound:
+                        # Never overwrite. An object of the same size is this copy's
+                        # own earlier attempt (a retried task), so it still counts as landed.
                         filesystem.delete_file(temp)
-                        out.append((key, url, "skipped", None, None))
+                        same = existing.size == copied
+                        out.append((key, url, "landed" if same else "skipped",
+                                    copied if same else None, None))
                         continue
                     filesystem.move(temp, final)
                     out.append((key, url, "landed", copied, None))
