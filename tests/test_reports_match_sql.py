@@ -32,3 +32,16 @@ def test_report_matches_sql(spark, tables_small, con, name):
 
 def test_every_statement_has_a_report():
     assert set(available()) == set(REPORTS)
+
+
+def test_double_sums_within_tolerance_of_exact(spark, tables_small):
+    exact = {(r.year, r.month): r for r in trips.monthly_fact(spark, tables_small).collect()}
+    plain = {(r.year, r.month): r for r in trips.monthly_fact_double_sums(spark, tables_small).collect()}
+    assert exact.keys() == plain.keys()
+    for key, e in exact.items():
+        p = plain[key]
+        assert p.total_trips == e.total_trips
+        for col in e.__fields__[3:]:
+            a, b = p[col], e[col]
+            tol = 1e-6 if b == 0 else 1e-9 * abs(b)
+            assert abs(a - b) <= tol, (key, col, a, b)

@@ -54,13 +54,11 @@ def gold_store_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def store_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Objects and bytes per store after resolving repeated listing entries."""
+    """Objects, bytes and zero-byte objects per store after resolving repeated
+    listing entries to the newest."""
     objects = listing(spark, tables_dir)
-    stores = objects.select("store").distinct()
     newest = objects.groupBy("store", "path").agg(
         F.max(F.struct("last_modified", "etag", "size_bytes")).alias("e"))
-    return (newest.groupBy("store").agg(F.count(F.lit(1)).alias("objects"),
-                                        F.sum("e.size_bytes").alias("bytes"),
-                                        F.sum((F.col("e.size_bytes") == 0).cast("bigint"))
-                                        .alias("empty_objects"))
-            .join(stores, "store", "right"))
+    return newest.groupBy("store").agg(
+        F.count(F.lit(1)).alias("objects"), F.sum("e.size_bytes").alias("bytes"),
+        F.sum((F.col("e.size_bytes") == 0).cast("bigint")).alias("empty_objects"))
