@@ -153,3 +153,18 @@ def test_star_tables_in_the_catalog(spark, lines, scratch):
     assert t.count() == 2
     assert dict(t.dtypes)["date"] == "date" and dict(t.dtypes)["batch"] == "string"
     spark.sql("DROP DATABASE star_test CASCADE")
+
+
+def test_split_fields_edge_cases_and_long_lines(spark):
+    from pyspark.sql import functions as F
+    from tripforge.functions.csv_text import split_fields
+    cases = {",a": ["", "a"], "a,": ["a", ""], "": [""], 'x,"a,b"': ["x", "a,b"],
+             '"a""b"c,d': ['"a""b"c', "d"], '"q ""x""",y': ['q "x"', "y"]}
+    long = ",".join(f'"{i},{i}"' for i in range(5000))
+    rows = [(k,) for k in cases] + [(long,), ('"' + "x" * 100000 + '",y',)]
+    got = {r.l: r.f for r in spark.createDataFrame(rows, "l string")
+           .select("l", split_fields(F.col("l")).alias("f")).collect()}
+    for line, want in cases.items():
+        assert got[line] == want
+    assert len(got[long]) == 5000 and got[long][7] == "7,7"
+    assert got['"' + "x" * 100000 + '",y'] == ["x" * 100000, "y"]
