@@ -23,8 +23,3 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A folder for one run of ``name`` that no other run uses."""
     return f"{shared_root(spark)}/tripforge/{name}-{uuid.uuid4().hex[:12]}"
 
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make DataFrame.checkpoint() use the shared folder when the context has none yet."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/tripforge/rdd-checkpoints")
