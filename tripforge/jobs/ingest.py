@@ -41,10 +41,17 @@ def _copier(lake_root: str, publisher_root: str, fetch_root: str | None, timeout
             if location.startswith(("http://", "https://")):
                 return urllib.request.urlopen(location, timeout=timeout)
             src_uri = location if "://" in location else "file://" + os.path.abspath(location)
+            for alias in ("s3a://", "s3n://"):
+                if src_uri.startswith(alias):
+                    src_uri = "s3://" + src_uri[len(alias):]
             src_fs, src_path = pafs.FileSystem.from_uri(src_uri)
             return src_fs.open_input_stream(src_path)
 
         uri = lake_root if "://" in lake_root else "file://" + os.path.abspath(lake_root)
+        # Spark's s3a:// and s3n:// name the same objects as pyarrow's s3://.
+        for alias in ("s3a://", "s3n://"):
+            if uri.startswith(alias):
+                uri = "s3://" + uri[len(alias):]
         filesystem, base = pafs.FileSystem.from_uri(uri)
         base = base.rstrip("/")
         pub = publisher_root.rstrip("/")

@@ -36,7 +36,12 @@ def _fs(root: str):
     """(pyarrow filesystem, path inside it) for a lake root URI or local path."""
     import os
     from pyarrow import fs as pafs
-    return pafs.FileSystem.from_uri(root if "://" in root else "file://" + os.path.abspath(root))
+    uri = root if "://" in root else "file://" + os.path.abspath(root)
+    # Spark's s3a:// and s3n:// name the same objects as pyarrow's s3://.
+    for alias in ("s3a://", "s3n://"):
+        if uri.startswith(alias):
+            uri = "s3://" + uri[len(alias):]
+    return pafs.FileSystem.from_uri(uri)
 
 
 def list_store(spark: SparkSession, lake_root: str, store: str) -> DataFrame:
@@ -68,6 +73,10 @@ def _check_files(lake_root: str, required: list[str]):
         import pyarrow.parquet as pq
         from pyarrow import fs as pafs
         uri = lake_root if "://" in lake_root else "file://" + os.path.abspath(lake_root)
+        # Spark's s3a:// and s3n:// name the same objects as pyarrow's s3://.
+        for alias in ("s3a://", "s3n://"):
+            if uri.startswith(alias):
+                uri = "s3://" + uri[len(alias):]
         filesystem, base = pafs.FileSystem.from_uri(uri)
         base = base.rstrip("/")
         need = {c.lower() for c in required}
