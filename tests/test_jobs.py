@@ -251,3 +251,11 @@ def test_land_files_retry_after_a_finished_copy(spark, scratch):
     assert row.status == "skipped"
     with open(f"{lake}/{key}", "rb") as fh:
         assert fh.read() == b"y" * 10
+
+
+def test_lake_root_as_file_uri(spark, lake, scratch):
+    keys = files.list_layer_files(list_store(spark, "file:" + lake, "bronze"), "bronze")
+    got = {r.path: r.status for r in isolate_bad_files(keys, "file:" + lake).collect()}
+    assert got[JAN] == "ok" and len(got) == 8
+    same = {r.path for r in list_store(spark, "file://" + lake, "bronze").collect()}
+    assert same == set(got)

@@ -40,6 +40,8 @@ def _copier(lake_root: str, publisher_root: str, fetch_root: str | None, timeout
         def open_source(location):
             if location.startswith(("http://", "https://")):
                 return urllib.request.urlopen(location, timeout=timeout)
+            if location.startswith("file:") and not location.startswith("file://"):
+                location = location[len("file:"):]
             src_uri = location if "://" in location else "file://" + os.path.abspath(location)
             for alias in ("s3a://", "s3n://"):
                 if src_uri.startswith(alias):
@@ -47,7 +49,10 @@ def _copier(lake_root: str, publisher_root: str, fetch_root: str | None, timeout
             src_fs, src_path = pafs.FileSystem.from_uri(src_uri)
             return src_fs.open_input_stream(src_path)
 
-        uri = lake_root if "://" in lake_root else "file://" + os.path.abspath(lake_root)
+        root = lake_root
+        if root.startswith("file:") and not root.startswith("file://"):
+            root = root[len("file:"):]
+        uri = root if "://" in root else "file://" + os.path.abspath(root)
         # Spark's s3a:// and s3n:// name the same objects as pyarrow's s3://.
         for alias in ("s3a://", "s3n://"):
             if uri.startswith(alias):

@@ -36,6 +36,8 @@ def _fs(root: str):
     """(pyarrow filesystem, path inside it) for a lake root URI or local path."""
     import os
     from pyarrow import fs as pafs
+    if root.startswith("file:") and not root.startswith("file://"):
+        root = root[len("file:"):]
     uri = root if "://" in root else "file://" + os.path.abspath(root)
     # Spark's s3a:// and s3n:// name the same objects as pyarrow's s3://.
     for alias in ("s3a://", "s3n://"):
@@ -72,7 +74,10 @@ def _check_files(lake_root: str, required: list[str]):
         import pandas as pd
         import pyarrow.parquet as pq
         from pyarrow import fs as pafs
-        uri = lake_root if "://" in lake_root else "file://" + os.path.abspath(lake_root)
+        root = lake_root
+        if root.startswith("file:") and not root.startswith("file://"):
+            root = root[len("file:"):]
+        uri = root if "://" in root else "file://" + os.path.abspath(root)
         # Spark's s3a:// and s3n:// name the same objects as pyarrow's s3://.
         for alias in ("s3a://", "s3n://"):
             if uri.startswith(alias):
