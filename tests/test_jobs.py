@@ -259,3 +259,27 @@ def test_lake_root_as_file_uri(spark, lake, scratch):
     assert got[JAN] == "ok" and len(got) == 8
     same = {r.path for r in list_store(spark, "file://" + lake, "bronze").collect()}
     assert same == set(got)
+
+
+def test_incremental_silver_restart_mid_stream(spark, scratch):
+    import time
+    lake = f"{scratch}/lake"
+    months = {m: f"bronze/year=2024/month={m:02d}/yellow_tripdata_2024-{m:02d}.parquet"
+              for m in range(1, 6)}
+    for m in (1, 2, 3):
+        write_trips(lake, months[m], [trip_row(i, m) for i in range(3)])
+    out, ck = f"{scratch}/inc", f"{scratch}/ck"
+    query = incremental_silver(spark, lake, out, ck, max_files_per_trigger=1, wait=False)
+    deadline = time.monotonic() + 120
+    while query.isActive and time.monotonic() < deadline:
+        progress = query.lastProgress
+        if progress and progress.get("numInputRows", 0) > 0:
+            break
+        time.sleep(0.05)
+    query.stop()
+    for m in (4, 5):
+        write_trips(lake, months[m], [trip_row(i, m) for i in range(3)])
+    incremental_silver(spark, lake, out, ck, max_files_per_trigger=2)
+    got = sorted((r.silver_file, r.source_row) for r in read_incremental_silver(spark, out).collect())
+    want = sorted((k.replace("bronze/", "silver/"), i) for k in months.values() for i in range(3))
+    assert got == want
