@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripforge.functions.calendar import date_of, day_of_week, month_of
-from tripforge.functions.missing import mean_skip_missing, sum_skip_missing
+from tripforge.functions.missing import exact_sum_sql, mean_skip_missing, sum_skip_missing
 
 
 def daily_totals(trips: DataFrame) -> DataFrame:
-    """Trips and revenue per pickup date (dates with a pickup only)."""
+    """Trips and exact revenue (DECIMAL, values taken to two decimals) per
+    pickup date, for dates with a pickup only."""
+    exact = F.expr(f"coalesce({exact_sum_sql('total_amount')}, CAST(0 AS DECIMAL(38,2)))")
     return (trips.where(F.col("tpep_pickup_datetime").isNotNull())
             .groupBy(date_of("tpep_pickup_datetime").alias("date"))
-            .agg(F.count(F.lit(1)).alias("trips"),
-                 sum_skip_missing("total_amount").alias("revenue")))
+            .agg(F.count(F.lit(1)).alias("trips"), exact.alias("revenue")))
 
 
 def seasonal_pattern(trips: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def seasonal_pattern(trips: DataFrame) -> DataFrame:
         )).alias("k")).select("k.period", "k.bucket", "date", "trips", "revenue")
     per_bucket = keyed.groupBy("period", "bucket").agg(
         F.count(F.lit(1)).alias("days"), F.sum("trips").alias("trips"),
-        F.sum("revenue").alias("revenue"))
+        F.sum("revenue").cast("double").alias("revenue"))
     whole = Window.partitionBy("period")
     avg_trips = F.col("trips") / F.col("days")
     avg_rev = F.col("revenue") / F.col("days")
