@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripforge.operators import cleaning, gold, quality
+from tripforge.functions.keys import folder_number
+from tripforge.operators import cleaning, gold, quality, trends
 from tripforge.schemas import SILVER_FILE, SOURCE_FILE, SOURCE_ROW, TRIP_COLUMNS
 from tripforge.sources.tables import read_table
 from tripforge.sources.trips import union_layouts
@@ -187,22 +188,18 @@ def monthly_fact_all_years(spark: SparkSession, tables_dir: str,
 
 def seasonal_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekday and month-of-year seasonality of silver trips and revenue."""
-    from tripforge.operators.trends import seasonal_pattern as pattern
-    return pattern(silver_rows(spark, tables_dir))
+    return trends.seasonal_pattern(silver_rows(spark, tables_dir))
 
 
 def demand_forecast(spark: SparkSession, tables_dir: str, horizon: int = 3) -> DataFrame:
     """Trips and revenue for the months after the last processed month, from
     the linear trend of the monthly fact over the processed files' months."""
-    from tripforge.functions.keys import folder_number
-    from tripforge.operators.trends import demand_forecast as forecast
     silver = silver_rows(spark, tables_dir)
     basis = silver.select(folder_number(SILVER_FILE, "year").alias("year"),
                           folder_number(SILVER_FILE, "month").alias("month")).distinct()
-    return forecast(gold.monthly_fact(silver), basis, horizon)
+    return trends.demand_forecast(gold.monthly_fact(silver), basis, horizon)
 
 
 def hourly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips and revenue of silver trips per weekday and pickup hour."""
-    from tripforge.operators.trends import hourly_demand as by_hour
-    return by_hour(silver_rows(spark, tables_dir))
+    return trends.hourly_demand(silver_rows(spark, tables_dir))
