@@ -283,3 +283,15 @@ def test_incremental_silver_restart_mid_stream(spark, scratch):
     got = sorted((r.silver_file, r.source_row) for r in read_incremental_silver(spark, out).collect())
     want = sorted((k.replace("bronze/", "silver/"), i) for k in months.values() for i in range(3))
     assert got == want
+
+
+def test_command_line_clean_and_gold(spark, lake, scratch, capsys):
+    import json
+    from tripforge.cli import main
+    assert main(["clean", "--lake", lake, "--work", f"{scratch}/w1"]) == 0
+    cleaned = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert cleaned == {"files": 5, "bad_files": 2, "rows_written": 8}
+    assert main(["gold", "--lake", lake, "--gold", f"{scratch}/gold", "--work", f"{scratch}/w2"]) == 0
+    tables = {json.loads(line)["table"] for line in capsys.readouterr().out.strip().splitlines()}
+    assert tables == {"TotalAggregatedFact", "LocationAggregatedFact", "TimeDimension",
+                      "LocationDimension"}
