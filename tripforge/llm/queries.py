@@ -15,6 +15,7 @@ from tripforge.llm import (
     language_mix,
     near_copies,
     packing,
+    pseudonyms,
     secret_scan,
     token_store,
     toxic_spans,
@@ -124,3 +125,12 @@ def judged_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Verdict of the page filter on every page."""
     rules = spark.createDataFrame(PAGE_RULES, url_rules.RULE_SCHEMA)
     return url_rules.judge_urls(_table(spark, sf_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def pseudonymous_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents with personal data replaced by pseudonyms.
+
+    The key comes from PSEUDONYM_KEY; without it, results are for trial only.
+    """
+    key = os.environ.get("PSEUDONYM_KEY", "trial key, not secret")
+    return pseudonyms.pseudonymise(_table(spark, sf_dir, "documents").select("doc_id", "text"), key)
