@@ -15,7 +15,9 @@ of their sets reaches the threshold, and linked documents form groups.
    prior the similarity after m of n equal places is Beta(m + 1, n - m + 1); a
    pair is dropped as soon as the probability of reaching the threshold falls
    below the chosen miss probability.
-4. Survivors are confirmed on their full shingle sets with integer arithmetic.
+4. Surviving pairs tie documents to candidate groups. The full shingle sets of a
+   group are compared in one place, so each text travels once and not once per
+   pair; only edges that tie the confirmed groups together are written out.
 
 The band layout misses a pair at similarity 0.8 with a probability of 3e-6.
 """
@@ -35,7 +37,7 @@ from pyspark.sql import functions as F
 
 from tripforge.llm.components import connected_components
 from tripforge.llm.texts import hash_words, mix, shingle_hashes, split_words, text_slices
-from tripforge.llm.tiles import sorted_groups
+from tripforge.llm.tiles import smallest_reachable, sorted_groups
 from tripforge.workspace import new_work_dir
 
 
@@ -49,6 +51,7 @@ class Settings:
     miss: float = 1e-7         # posterior probability below which a pair is dropped
     small_bucket: int = 12     # buckets up to this size give all their pairs
     tile: int = 512            # members of a large bucket compared at once
+    block: int = 256           # documents of a candidate group compared with as many others
 
     @property
     def places(self) -> int:
@@ -141,22 +144,46 @@ def _signature_rows(column: pa.Array, s: Settings) -> np.ndarray:
     return np.frombuffer(flat, np.uint16).reshape(len(column), s.places)
 
 
+def shared_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set on the left has in common with each on the right."""
+    a, b = (np.concatenate(x) if x else np.zeros(0, np.uint64) for x in (left, right))
+    owner_a, owner_b = (np.repeat(np.arange(len(x)), [len(s) for s in x]) for x in (left, right))
+    common = np.intersect1d(a, b)
+    counts = np.zeros((len(left), len(right)), np.float32)
+    at_a, at_b = np.searchsorted(common, a), np.searchsorted(common, b)
+    in_a = np.flatnonzero(np.append(common, np.uint64(0))[at_a] == a) if len(common) else at_a[:0]
+    in_b = np.flatnonzero(np.append(common, np.uint64(0))[at_b] == b) if len(common) else at_b[:0]
+    width = 4096
+    for lo in range(0, len(common), width):
+        x, y = np.zeros((len(left), width), np.float32), np.zeros((len(right), width), np.float32)
+        for matrix, owner, at, rows in ((x, owner_a, at_a, in_a), (y, owner_b, at_b, in_b)):
+            part = rows[(at[rows] >= lo) & (at[rows] < lo + width)]
+            matrix[owner[part], at[part] - lo] = 1
+        counts += x @ y.T
+    return counts.astype(np.int64)
+
+
 def _confirm(batches: Iterator[pa.RecordBatch], s: Settings) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in text_slices(batch, "text_a"):
-            for half in text_slices(part, "text_b"):
-                sides = []
-                for column in ("text_a", "text_b"):
-                    # A text that many pairs share is turned into a set once.
-                    texts = half.column(column).dictionary_encode()
-                    sets = list(document_sets(texts.dictionary, s.shingle_words))
-                    sides.append([sets[i] for i in texts.indices.to_pylist()])
-                kept = []
-                for k, (x, y) in enumerate(zip(*sides, strict=True)):
-                    both = len(np.intersect1d(x, y, assume_unique=True))
-                    if 100 * both >= s.percent * (len(x) + len(y) - both):
-                        kept.append(k)
-                yield half.select(["a", "b"]).take(pa.array(kept, pa.int64()))
+    """Edges that tie together the documents of a candidate group that are linked."""
+    for group in sorted_groups(batches, ["group", "i", "j"]):
+        i, j = group.column("i")[0].as_py(), group.column("j")[0].as_py()
+        text = group.column("text")
+        text = text.combine_chunks() if isinstance(text, pa.ChunkedArray) else text
+        sets = list(document_sets(text, s.shingle_words))
+        ids, block = group.column("id").to_numpy(), group.column("block").to_numpy()
+        rows = np.flatnonzero(block == i)
+        cols = rows if i == j else np.flatnonzero(block == j)
+        if not len(rows) or not len(cols) or len(ids) < 2:
+            continue
+        both = shared_shingles([sets[k] for k in rows], [sets[k] for k in cols])
+        sizes = np.array([len(x) for x in sets])
+        total = sizes[rows][:, None] + sizes[cols][None, :] - both
+        a, b = np.nonzero((100 * both >= s.percent * total) & (both > 0))
+        a, b = rows[a], cols[b]
+        root = smallest_reachable(len(ids), np.r_[a, b], np.r_[b, a])
+        tied = np.flatnonzero(root != np.arange(len(ids)))
+        if len(tied):
+            yield pa.RecordBatch.from_arrays([pa.array(ids[tied]), pa.array(ids[root[tied]])], names=["a", "b"])
 
 
 def _compare_tiles(batches: Iterator[pa.RecordBatch], s: Settings) -> Iterator[pa.RecordBatch]:
@@ -226,21 +253,30 @@ def near_copy_groups(spark: SparkSession, documents: DataFrame,
     star = (large.where("id <> center")
             .select(F.least("id", "center").alias("a"), F.greatest("id", "center").alias("b")))
 
-    def verified(pairs: DataFrame, name: str, prune: bool) -> DataFrame:
-        pairs = pairs.distinct()
-        if prune:
-            sig = reps.select("id", "signature")
-            pairs = (pairs.join(sig.toDF("a", "sig_a"), "a").join(sig.toDF("b", "sig_b"), "b")
-                     .mapInArrow(lambda it: _prune(it, s), "a long, b long"))
-        pairs = stored(pairs.distinct(), f"{name}-candidates")
-        wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("doc_id")
-        full = texts.join(wanted, "doc_id", "left_semi")
-        return stored(pairs.join(full.toDF("a", "text_a"), "a").join(full.toDF("b", "text_b"), "b")
+    def confirmed(pairs: DataFrame, name: str) -> DataFrame:
+        """Links among the candidate groups that the pairs form."""
+        groups = connected_components(spark, pairs)
+        roots = groups.select("component_id").distinct()
+        placed = stored(groups.union(roots.select("component_id", "component_id")).toDF("id", "group"),
+                        f"{name}-groups")
+        blocks = (placed.groupBy("group").agg(F.ceil(F.count("*") / s.block).cast("int").alias("blocks")))
+        tiles = (placed.join(blocks, "group")
+                 .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+                 .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+                 .join(texts.withColumnRenamed("doc_id", "id"), "id")
+                 .select("group", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+                         "id", "block", "text"))
+        return stored(tiles.repartition("group", "i", "j").sortWithinPartitions("group", "i", "j")
                       .mapInArrow(lambda it: _confirm(it, s), "a long, b long"), f"{name}-links")
 
-    links = verified(small.union(star), "first", True)
-    groups = connected_components(spark, links)
-    # Large buckets whose members are still in several groups.
+    sig = reps.select("id", "signature")
+    likely = (small.union(star).distinct().join(sig.toDF("a", "sig_a"), "a").join(sig.toDF("b", "sig_b"), "b")
+              .mapInArrow(lambda it: _prune(it, s), "a long, b long"))
+    likely = stored(likely, "likely")
+    links = confirmed(likely, "first")
+    # What shared a candidate group has been compared in full.
+    groups = spark.read.parquet(f"{work}/first-groups").toDF("id", "component_id")
+    # Large buckets whose members are in several candidate groups.
     placed = (large.select("key", "id", "n").join(groups, "id", "left")
               .withColumn("component_id", F.coalesce("component_id", "id")))
     split = (placed.groupBy("key").agg(F.min("component_id").alias("lo"),
@@ -254,7 +290,7 @@ def near_copy_groups(spark: SparkSession, documents: DataFrame,
                      "id", "component_id", "block", "signature"))
     rest = (tiles.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
             .mapInArrow(lambda it: _compare_tiles(it, s), "a long, b long"))
-    links = links.union(verified(rest, "rest", False)).union(same)
+    links = links.union(confirmed(rest, "rest")).union(same)
     groups = connected_components(spark, links)
     group = F.coalesce("component_id", "doc_id")
     return (signed.select("doc_id", "n_shingles")

@@ -1,4 +1,4 @@
-"""Groups of rows out of a partition that is sorted by the group's key."""
+"""Work on groups of rows out of a partition that is sorted by the group's key."""
 
 from __future__ import annotations
 
@@ -37,3 +37,18 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator
                 held = []
     if held:
         yield pa.Table.from_batches(held).combine_chunks()
+
+
+def smallest_reachable(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest of ``n`` positions that each can reach by links ``a`` to ``b``.
+
+    Every link has to be given in both directions.
+    """
+    root = np.arange(n)
+    while True:
+        new = root.copy()
+        np.minimum.at(new, a, root[b])
+        new = new[new]
+        if (new == root).all():
+            return root
+        root = new

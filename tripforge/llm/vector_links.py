@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripforge.llm.components import connected_components
-from tripforge.llm.tiles import sorted_groups
+from tripforge.llm.tiles import smallest_reachable, sorted_groups
 from tripforge.workspace import new_work_dir
 
 
@@ -83,14 +83,7 @@ def _link(batches: Iterator[pa.RecordBatch], s: Settings) -> Iterator[pa.RecordB
         if not len(a):
             continue
         links = np.bincount(a, copies[b], len(ids)).astype(np.int64)
-        root = np.arange(len(ids))
-        while True:  # the smallest position reachable inside the block
-            new = root.copy()
-            np.minimum.at(new, a, root[b])
-            new = np.minimum(new, new[new])
-            if (new == root).all():
-                break
-            root = new
+        root = smallest_reachable(len(ids), np.r_[a, b], np.r_[b, a])
         told = np.flatnonzero(links)
         yield pa.RecordBatch.from_arrays([pa.array(ids[told]), pa.array(links[told]), pa.array(ids[root[told]])],
                                          names=["id", "links", "other"])
