@@ -10,7 +10,6 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -66,10 +65,25 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def hash_words(words: pa.Array) -> np.ndarray:
-    """A 64-bit hash per word, the same on every machine."""
+    """A 64-bit hash per word, the same on every machine.
+
+    The sum of the bytes, each times a random number for its position.
+    """
     if not len(words):
         return np.zeros(0, np.uint64)
-    return pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False)
+    words = words.cast(pa.string())
+    offsets = np.frombuffer(words.buffers()[1], np.int32)[words.offset:words.offset + len(words) + 1]
+    lengths = np.diff(offsets)
+    data = words.buffers()[2]
+    bytes_ = np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]] if data else np.zeros(0, np.uint8)
+    starts = offsets[:-1] - offsets[0]
+    position = np.arange(len(bytes_)) - np.repeat(starts, lengths)
+    factors = np.random.default_rng(7).integers(0, 2**64, int(lengths.max()), np.uint64)
+    out = lengths.astype(np.uint64)
+    filled = np.flatnonzero(lengths)
+    if len(filled):
+        out[filled] += np.add.reduceat((bytes_.astype(np.uint64) + np.uint64(1)) * factors[position], starts[filled])
+    return mix(out)
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:

@@ -1,9 +1,9 @@
 """Token ids of whole texts, encoding each distinct word once.
 
 Byte-pair tokenizers split text into words before they merge anything, so the
-ids of a text are the ids of its words in a row. Words are looked up in a
-per-worker cache; only new ones go through the tokenizer. Results equal encoding
-each text as a whole.
+ids of a text are the ids of its words in a row. Words are looked up by a 64-bit
+hash in a per-worker cache; only new ones go through the tokenizer. Results equal
+encoding each text as a whole.
 """
 
 from __future__ import annotations
@@ -15,9 +15,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tripforge.llm.texts import split_words
+from tripforge.llm.texts import hash_words, split_words
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 2_000_000
 _LINE_WORDS = 200
 # Words whose ids are copied at once.
 _GATHERED = 1 << 16
@@ -42,8 +42,9 @@ class WordTokenizer:
         self._clear()
 
     def _clear(self) -> None:
-        # Per space or none before a word: where its ids are.
-        self.slots: dict[str, dict[str, int]] = {"": {}, " ": {}}
+        # Sorted hashes of the known words, and where the ids of each are.
+        self.known = np.zeros(0, np.uint64)
+        self.slots = np.zeros(0, np.int64)
         self.starts = np.zeros(0, np.int64)
         self.lengths = np.zeros(0, np.int64)
         self.pool = np.zeros(0, np.uint32)
@@ -55,8 +56,10 @@ class WordTokenizer:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, np.uint32) for e in found]
 
-    def _learn(self, words: list[str], lead: str) -> None:
+    def _learn(self, hashes: np.ndarray, words: list[str], lead: str) -> None:
         """Encode words many to a line; the mark between them tells them apart."""
+        marked = np.array([self.mark in w for w in words])
+        hashes = np.r_[hashes[~marked], hashes[marked]]
         plain = [w for w in words if self.mark not in w]
         odd = [w for w in words if self.mark in w]
         between = f" {self.mark} " if self.drops_space else self.mark + lead
@@ -74,20 +77,25 @@ class WordTokenizer:
             pieces.append(ids)
         added = np.concatenate(lengths)
         begin = len(self.pool) + np.cumsum(added) - added
-        places = range(len(self.starts), len(self.starts) + len(added))
-        self.slots[lead].update(zip(plain + odd, places, strict=True))
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.known, hashes[order])
+        self.known = np.insert(self.known, at, hashes[order])
+        self.slots = np.insert(self.slots, at, len(self.starts) + order)
         self.starts = np.concatenate([self.starts, begin])
         self.lengths = np.concatenate([self.lengths, added])
         self.pool = np.concatenate([self.pool, *pieces])
 
-    def _lookup(self, words: list[str], lead: str = "") -> np.ndarray:
-        known = self.slots[lead]
-        slots = np.fromiter((known.get(w, -1) for w in words), np.int64, len(words))
-        new = np.flatnonzero(slots < 0)
+    def _lookup(self, words: pa.Array, lead: str = "") -> np.ndarray:
+        hashes = hash_words(words)
+        if lead:
+            hashes = ~hashes
+        at = np.searchsorted(self.known, hashes)
+        new = np.flatnonzero(np.append(self.known, np.uint64(0))[at] != hashes)
         if len(new):
-            self._learn(list(dict.fromkeys(words[i] for i in new)), lead)
-            slots[new] = [known[words[i]] for i in new]
-        return slots
+            unique, first = np.unique(hashes[new], return_index=True)
+            self._learn(unique, words.take(pa.array(new[first])).to_pylist(), lead)
+            at = np.searchsorted(self.known, hashes)
+        return self.slots[at]
 
     def encode(self, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, offsets)``: text ``t`` has the ids from ``offsets[t]`` to ``offsets[t + 1]``.
@@ -98,7 +106,7 @@ class WordTokenizer:
             self._clear()
         if self.drops_space:
             codes, vocabulary, offsets = split_words(pc.ascii_lower(text) if self.lowers else text)
-            slots = self._lookup(vocabulary.to_pylist())[codes] if len(codes) else codes
+            slots = self._lookup(vocabulary)[codes] if len(codes) else codes
             return self._gather(slots, offsets)
         text = pc.fill_null(text, "")
         lists = pc.split_pattern(text, " ")
@@ -106,22 +114,23 @@ class WordTokenizer:
         offsets = np.asarray(lists.offsets, np.int64)
         offsets = offsets - offsets[0]
         codes = flat.indices.to_numpy(zero_copy_only=False)
-        words = flat.dictionary.to_pylist()
+        words = flat.dictionary
         # Beside other white space a single space does not open a word: such
         # texts are encoded whole.
-        loose = np.array([not w or w[0].isspace() or w[-1].isspace() for w in words], bool)[codes]
-        loose = np.r_[0, np.cumsum(loose)]
+        trimmed = pc.utf8_trim_whitespace(words)
+        odd = pc.or_(pc.not_equal(trimmed, words), pc.equal(words, "")).to_numpy(zero_copy_only=False)
+        loose = np.r_[0, np.cumsum(odd[codes])]
         whole = np.flatnonzero(loose[offsets[1:]] > loose[offsets[:-1]])
         wanted = np.ones(len(codes), bool)
         for t in whole:
             wanted[offsets[t]:offsets[t + 1]] = False
         used = np.unique(codes[wanted])
         table = np.zeros(len(words), np.int64)
-        table[used] = self._lookup([words[i] for i in used], " ")
+        table[used] = self._lookup(words.take(pa.array(used)), " ")
         slots = table[codes]
-        firsts = offsets[:-1]
-        slots[firsts] = self._lookup([words[i] if ok else "a" for i, ok in
-                                      zip(codes[firsts], wanted[firsts], strict=True)])
+        # The first word of a text has no space before it.
+        firsts = offsets[:-1][wanted[offsets[:-1]]]
+        slots[firsts] = self._lookup(words.take(pa.array(codes[firsts])))
         ids, ends = self._gather(slots[wanted], np.r_[0, np.cumsum(wanted)][offsets])
         if not len(whole):
             return ids, ends
