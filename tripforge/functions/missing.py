@@ -14,9 +14,9 @@ Col = Column | str
 
 # Scale of the exact sums: cents.
 SUM_SCALE = 2
-# Values below this magnitude are summed as compact decimals (which Spark adds
-# as 64-bit integers); larger ones go through a wide decimal.
-_COMPACT_LIMIT = 1_000_000.0
+# A value is summed in the first type that holds it: a compact decimal, which Spark
+# adds as 64-bit integers, a wide one, or else a plain double.
+_COMPACT, _WIDE = f"DECIMAL(8,{SUM_SCALE})", f"DECIMAL(28,{SUM_SCALE})"
 
 
 def _c(c: Col) -> Column:
@@ -45,21 +45,28 @@ def _present_sql(name: str) -> str:
 
 
 def exact_sum_sql(name: str) -> str:
-    """SQL of the sum of a column's values taken to two decimals, NULL when
-    none is left.
+    """SQL of the sum of a column's values taken to two decimals, as a DECIMAL
+    and 0 when none is left.
 
-    Values below a million use DECIMAL(8,2), whose sums Spark keeps as longs;
-    the rest a DECIMAL(18,2). A value that cannot be represented (infinity)
-    is skipped. Written as one SQL expression so that building it costs one
-    call into the JVM.
+    Values too large for a decimal (1e26 and beyond, infinity) are not in it:
+    :func:`oversized_sum_sql` adds those. Written as one SQL expression so that
+    building it costs one call into the JVM.
     """
     v = _present_sql(name)
-    limit = repr(_COMPACT_LIMIT)
-    small = f"sum(try_cast(CASE WHEN abs({v}) < {limit} THEN {v} END AS DECIMAL(8,{SUM_SCALE})))"
-    large = f"sum(try_cast(CASE WHEN abs({v}) >= {limit} THEN {v} END AS DECIMAL(18,{SUM_SCALE})))"
-    wide = f"DECIMAL(38,{SUM_SCALE})"
-    return (f"CASE WHEN {small} IS NULL AND {large} IS NULL THEN NULL "
-            f"ELSE coalesce(CAST({small} AS {wide}), 0) + coalesce(CAST({large} AS {wide}), 0) END")
+    small = f"try_cast({v} AS {_COMPACT})"
+    large = f"CASE WHEN {small} IS NULL THEN try_cast({v} AS {_WIDE}) END"
+    total = f"DECIMAL(38,{SUM_SCALE})"
+    return f"(coalesce(CAST(sum({small}) AS {total}), 0) + coalesce(CAST(sum({large}) AS {total}), 0))"
+
+
+def oversized_sum_sql(name: str) -> str:
+    """SQL of the plain sum of the values that no decimal holds, 0 when there is none."""
+    v = _present_sql(name)
+    return f"coalesce(sum(CASE WHEN try_cast({v} AS {_WIDE}) IS NULL THEN {v} END), 0D)"
+
+
+def _total_sql(name: str) -> str:
+    return f"(CAST({exact_sum_sql(name)} AS DOUBLE) + {oversized_sum_sql(name)})"
 
 
 def _name(c: Col) -> str:
@@ -74,7 +81,7 @@ def sum_skip_missing(c: Col, exact: bool = True) -> Column:
     ``exact`` sums values taken to two decimals; otherwise plain doubles.
     """
     if exact:
-        return F.expr(f"coalesce(CAST({exact_sum_sql(_name(c))} AS DOUBLE), 0D)")
+        return F.expr(_total_sql(_name(c)))
     return F.coalesce(F.sum(present(c)), F.lit(0.0))
 
 
@@ -86,8 +93,7 @@ def mean_skip_missing(c: Col, exact: bool = True) -> Column:
     if exact:
         name = _name(c)
         n = f"count({_present_sql(name)})"
-        total = f"coalesce(CAST({exact_sum_sql(name)} AS DOUBLE), 0D)"
-        return F.expr(f"CASE WHEN {n} > 0 THEN {total} / {n} END")
+        return F.expr(f"CASE WHEN {n} > 0 THEN {_total_sql(name)} / {n} END")
     n = count_present(c)
     return F.when(n > 0, F.coalesce(F.sum(present(c)), F.lit(0.0)) / n)
 

@@ -97,7 +97,7 @@ def _copier(lake_root: str, publisher_root: str, fetch_root: str | None, timeout
                     except Exception:
                         pass
                     out.append((key, url, "failed", None,
-                                f"{type(exc).__name__}: {exc}"[:500] or "copy failed"))
+                                f"{type(exc).__name__}: {exc}" or "copy failed"))
             yield pd.DataFrame(out, columns=["key", "url", "status", "bytes", "error"])
     return copy
 

@@ -45,7 +45,7 @@ def silver_to_jdbc(spark: SparkSession, silver_root: str, url: str, table: str =
         try:
             jdbc_append(silver.where(F.col(SILVER_FILE) == key), url, table, driver, user, password)
         except Exception as exc:
-            failures.append(("jdbc", key, f"{type(exc).__name__}: {exc}"[:500]))
+            failures.append(("jdbc", key, f"{type(exc).__name__}: {exc}"))
     if failures and dead_letter_path:
         append_dead_letters(spark.createDataFrame(failures, DEAD_LETTER_SCHEMA), dead_letter_path)
     return JdbcRun(len(keys), len(failures))

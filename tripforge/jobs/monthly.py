@@ -46,7 +46,7 @@ def monthly_run(spark: SparkSession, lake_root: str, warehouse_root: str, work_d
     bronze_to_silver(spark, root, f"{work}/clean", year, dead_letter_path=dl)
 
     gold_prefix = f"gold/batch={batch}"
-    silver_lake_to_gold(spark, root, f"{root}/{gold_prefix}", f"{work}/gold", "all", dl)
+    silver_lake_to_gold(spark, root, f"{root}/{gold_prefix}", f"{work}/gold", "all", dl, year)
 
     lines = read_text_lines(spark, root, gold_prefix)
     decisions = load_warehouse(spark, lines, warehouse_root, f"{work}/load", "replace")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tripforge.functions.keys import batch_id
 from tripforge.operators.warehouse import batch_decisions, cast_to_schema
 from tripforge.schemas import STAR_TABLE_NAMES
-from tripforge.sinks.star_tables import BATCH, append_rows, create_star_tables
+from tripforge.sinks.star_tables import BATCH, append_rows, create_star_tables, empty_batches
 
 
 def load_warehouse(spark: SparkSession, lines: DataFrame, warehouse_root: str, work_dir: str,
@@ -19,8 +19,8 @@ def load_warehouse(spark: SparkSession, lines: DataFrame, warehouse_root: str, w
     Every file of every batch is routed, parsed and typed first; the typed
     rows and the per-batch decisions are written to ``work_dir`` before any
     star table is touched, and only accepted batches are appended. Mode
-    'replace' (default) overwrites each loaded batch's partition, so a rerun
-    leaves it loaded once; 'append' adds another copy. ``tables`` limits which tables are
+    'replace' (default) overwrites each loaded batch's partition in every table,
+    also where the batch has no row left, so a rerun leaves it loaded once; 'append' adds another copy. ``tables`` limits which tables are
     written (all four by default). Returns one row per batch: batch, status,
     reason and the rows appended per table.
     """
@@ -34,5 +34,8 @@ def load_warehouse(spark: SparkSession, lines: DataFrame, warehouse_root: str, w
     loaded = decisions.where(F.col("status") == "loaded").select(BATCH)
     accepted = typed.join(loaded, BATCH, "left_semi")
     for table in tables or STAR_TABLE_NAMES:
+        if mode == "replace":
+            rows = accepted.where((F.col("table") == table) & (F.size("bad_columns") == 0))
+            empty_batches(spark, loaded.join(rows, BATCH, "left_anti"), warehouse_root, table)
         append_rows(accepted.where(F.col("table") == table), warehouse_root, table, mode)
     return decisions

@@ -11,36 +11,43 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripforge.functions.calendar import date_of, day_of_week, month_of
-from tripforge.functions.missing import exact_sum_sql, mean_skip_missing, sum_skip_missing
+from tripforge.functions.missing import exact_sum_sql, mean_skip_missing, oversized_sum_sql, sum_skip_missing
 
 
 def daily_totals(trips: DataFrame) -> DataFrame:
     """Trips and exact revenue (DECIMAL, values taken to two decimals) per
-    pickup date, for dates with a pickup only."""
-    exact = F.expr(f"coalesce({exact_sum_sql('total_amount')}, CAST(0 AS DECIMAL(38,2)))")
+    pickup date, for dates with a pickup only; amounts too large for a decimal
+    are in ``oversized``."""
     return (trips.where(F.col("tpep_pickup_datetime").isNotNull())
             .groupBy(date_of("tpep_pickup_datetime").alias("date"))
-            .agg(F.count(F.lit(1)).alias("trips"), exact.alias("revenue")))
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.expr(exact_sum_sql("total_amount")).alias("revenue"),
+                 F.expr(oversized_sum_sql("total_amount")).alias("oversized")))
 
 
-def seasonal_pattern(trips: DataFrame) -> DataFrame:
+def seasonal_pattern(trips: DataFrame, months: DataFrame | None = None) -> DataFrame:
     """Average trips and revenue per day for each weekday and each month of
     the year, with an index against the overall daily average (1.0 = typical).
 
     Columns: period ('day_of_week' or 'month'), bucket (Monday 0..Sunday 6, or
     1..12), days, trips, revenue, avg_daily_trips, avg_daily_revenue,
-    trips_index, revenue_index, share_of_trips.
+    trips_index, revenue_index, share_of_trips. Only the (year, month) pairs of
+    ``months`` count when it is given, so that stray pickups outside the
+    processed files form no season of their own.
     """
     daily = daily_totals(trips)
+    if months is not None:
+        daily = daily.withColumns({"year": F.year("date"), "month": F.month("date")}).join(
+            months, ["year", "month"], "left_semi")
     keyed = daily.select(
-        "date", "trips", "revenue",
+        "date", "trips", "revenue", "oversized",
         F.explode(F.array(
             F.struct(F.lit("day_of_week").alias("period"), day_of_week("date").alias("bucket")),
             F.struct(F.lit("month").alias("period"), month_of("date").alias("bucket")),
-        )).alias("k")).select("k.period", "k.bucket", "date", "trips", "revenue")
+        )).alias("k")).select("k.period", "k.bucket", "date", "trips", "revenue", "oversized")
     per_bucket = keyed.groupBy("period", "bucket").agg(
         F.count(F.lit(1)).alias("days"), F.sum("trips").alias("trips"),
-        F.sum("revenue").cast("double").alias("revenue"))
+        (F.sum("revenue").cast("double") + F.sum("oversized")).alias("revenue"))
     whole = Window.partitionBy("period")
     avg_trips = F.col("trips") / F.col("days")
     avg_rev = F.col("revenue") / F.col("days")

@@ -187,17 +187,23 @@ def monthly_fact_all_years(spark: SparkSession, tables_dir: str,
 
 
 def seasonal_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weekday and month-of-year seasonality of silver trips and revenue."""
-    return trends.seasonal_pattern(silver_rows(spark, tables_dir))
+    """Weekday and month-of-year seasonality of silver trips and revenue, over
+    the months of the processed files."""
+    silver = silver_rows(spark, tables_dir)
+    return trends.seasonal_pattern(silver, _file_months(silver))
+
+
+def _file_months(silver: DataFrame) -> DataFrame:
+    """The (year, month) pairs of the processed files."""
+    return silver.select(folder_number(SILVER_FILE, "year").alias("year"),
+                         folder_number(SILVER_FILE, "month").alias("month")).distinct()
 
 
 def demand_forecast(spark: SparkSession, tables_dir: str, horizon: int = 3) -> DataFrame:
     """Trips and revenue for the months after the last processed month, from
     the linear trend of the monthly fact over the processed files' months."""
     silver = silver_rows(spark, tables_dir)
-    basis = silver.select(folder_number(SILVER_FILE, "year").alias("year"),
-                          folder_number(SILVER_FILE, "month").alias("month")).distinct()
-    return trends.demand_forecast(gold.monthly_fact(silver), basis, horizon)
+    return trends.demand_forecast(gold.monthly_fact(silver), _file_months(silver), horizon)
 
 
 def hourly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:

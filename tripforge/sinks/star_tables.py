@@ -7,6 +7,8 @@ overwrite) and mode 'append' adds a second copy.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,6 +66,14 @@ def append_rows(rows: DataFrame, warehouse_root: str, table: str,
     return rows.where(F.lit(False))
 
 
+def empty_batches(spark: SparkSession, batches: DataFrame, warehouse_root: str, table: str) -> None:
+    """Overwrite the partitions of these batches with no row, where they hold any."""
+    held = read_star_table(spark, warehouse_root, table).select(BATCH).distinct()
+    for row in held.join(batches, BATCH, "left_semi").collect():
+        folder = f"{table_path(warehouse_root, table)}/{BATCH}={quote(row[BATCH], safe=' ()-_.,')}"
+        spark.createDataFrame([], star_schema(table)).write.mode("overwrite").parquet(folder)
+
+
 def register_star_tables(spark: SparkSession, warehouse_root: str,
                          database: str | None = None) -> list[str]:
     """Register the four star tables in the session catalog over their

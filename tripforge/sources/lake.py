@@ -29,6 +29,7 @@ FILE_CHECK_SCHEMA = T.StructType([
     T.StructField("status", T.StringType()),
     T.StructField("file_columns", T.ArrayType(T.StringType())),
     T.StructField("error", T.StringType()),
+    T.StructField("file_types", T.ArrayType(T.StringType())),
 ])
 
 
@@ -92,28 +93,32 @@ def _check_files(lake_root: str, required: list[str]):
                 try:
                     size = filesystem.get_file_info(full).size
                     if not size:
-                        out.append((key, "empty", None, "zero-byte object"))
+                        out.append((key, "empty", None, "zero-byte object", None))
                         continue
                     with filesystem.open_input_file(full) as handle:
-                        names = list(pq.read_schema(handle).names)
+                        schema = pq.read_schema(handle)
+                    names, types = list(schema.names), [str(t) for t in schema.types]
                 except Exception as exc:
-                    out.append((key, "unreadable", None, f"{type(exc).__name__}: {exc}"[:500]))
+                    out.append((key, "unreadable", None, f"{type(exc).__name__}: {exc}", None))
+                    continue
+                if any(t.startswith("timestamp[ns") for t in types):
+                    out.append((key, "unreadable", names, "nanosecond timestamps are not supported", types))
                     continue
                 missing = sorted(need - {n.lower() for n in names})
                 if missing:
                     out.append((key, "missing_columns", names,
-                                "missing columns: " + ", ".join(missing)))
+                                "missing columns: " + ", ".join(missing), types))
                 else:
-                    out.append((key, "ok", names, None))
-            yield pd.DataFrame(out, columns=["path", "status", "file_columns", "error"])
+                    out.append((key, "ok", names, None, types))
+            yield pd.DataFrame(out, columns=["path", "status", "file_columns", "error", "file_types"])
     return check
 
 
 def isolate_bad_files(files: DataFrame, lake_root: str,
                       required: list[str] = GOLD_INPUT_COLUMNS) -> DataFrame:
     """Check every listed file before reading it: 'empty' (zero bytes),
-    'unreadable' (not Parquet), 'missing_columns' (lacks a required column,
-    names compared ignoring case) or 'ok', with the file's column names.
+    'unreadable' (not Parquet, or nanosecond timestamps), 'missing_columns' (lacks a required column,
+    names compared ignoring case) or 'ok', with the file's column names and types.
 
     The checks read only Parquet footers and run on the executors, spread over
     the listing; one bad file never stops the others.
@@ -148,13 +153,14 @@ def read_checked_trip_files(spark: SparkSession, lake_root: str, checks: DataFra
                             layer: str = "bronze",
                             complete_rows_only: bool = False) -> DataFrame | None:
     """Read the 'ok' files of :func:`isolate_bad_files`, one scan per file
-    layout (column list), combined by name. None when no file is ok.
+    layout (column names and types), combined by name. None when no file is ok.
 
     The layouts and their keys are file metadata, small enough to plan with.
     """
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for row in checks.where(F.col("status") == "ok").select("path", "file_columns").collect():
-        groups.setdefault(tuple(row.file_columns), []).append(row.path)
+    groups: dict[tuple, list[str]] = {}
+    for row in checks.where(F.col("status") == "ok").select(
+            "path", "file_columns", "file_types").collect():
+        groups.setdefault((*row.file_columns, *row.file_types), []).append(row.path)
     frames = [read_trip_files(spark, lake_root, sorted(keys), layer, complete_rows_only)
               for keys in groups.values()]
     if not frames:
