@@ -23,18 +23,21 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripforge.llm.texts import hash_words, plain_word, shingle_hashes, split_words, text_slices
+from tripforge.llm.texts import hash_words, shingle_hashes, split_words, text_slices
 
 SHINGLE = 5
+# Punctuation around a word.
+_AROUND = r"^[^\pL\pN]+|[^\pL\pN]+$"
 RADIUS = 3
 BLOCKS = RADIUS + 1
 # Window lengths in words; each is evaluated at every STRIDE(length)-th word.
 WINDOWS = [1, 2, 3, 4, 5, 6, 7, 8, 11, 15, 21, 29, 40, 56, 78, 110, 154, 215, 300]
 # Words whose fingerprints are computed at once.
-CHUNK = 1 << 16
+CHUNK = 1 << 15
 
 
 def stride(window: int) -> int:
@@ -55,16 +58,22 @@ def window_for(words: int, similarity: float) -> int:
 
 
 def fingerprints(words: np.ndarray, window: int, step: int) -> np.ndarray:
-    """SimHash of the windows starting at every ``step``-th word."""
-    planes = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1)
-    return _from_sums(_sums(planes), window, step)
+    """SimHash of the windows starting at every ``step``-th word; step divides CHUNK."""
+    parts = [_from_sums(_sums(words[a:a + CHUNK + window - 1]), window, step)
+             for a in range(0, max(1, len(words) - window + 1), CHUNK)]
+    return np.concatenate(parts)
 
 
-def _sums(planes: np.ndarray) -> np.ndarray:
-    # 16-bit sums may wrap around; differences over a window stay right.
-    sums = np.zeros((len(planes) + 1, 64), np.uint16)
-    np.cumsum(planes, axis=0, dtype=np.uint16, out=sums[1:])
-    return sums
+def _sums(words: np.ndarray) -> np.ndarray:
+    """How often each of the 64 bits is set among the first 0, 1, 2, ... words.
+
+    Four 16-bit counters are added at once as one 64-bit number; a chunk and a
+    window hold too few words for a counter to overflow.
+    """
+    bits = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1).astype(np.uint16)
+    sums = np.zeros((len(words) + 1, 16), np.uint64)
+    np.cumsum(bits.view(np.uint64), axis=0, out=sums[1:])
+    return sums.view(np.uint16)
 
 
 def _from_sums(sums: np.ndarray, window: int, step: int) -> np.ndarray:
@@ -145,8 +154,7 @@ class Benchmark:
         tried, best = set(), {}
         longest = max(self.indexes, default=0)
         for a in range(0, len(words), CHUNK):
-            planes = np.unpackbits(words[a:a + CHUNK + longest].view(np.uint8).reshape(-1, 8), axis=1)
-            sums = _sums(planes)
+            sums = _sums(words[a:a + CHUNK + longest])
             for window, index in self.indexes.items():
                 step = stride(window)
                 left, right = index.near(_from_sums(sums, window, step))
@@ -171,9 +179,9 @@ class Benchmark:
 def word_hashes(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the plain words of each text, and where each text's words begin."""
     codes, vocabulary, offsets = split_words(text)
-    plain = pa.array([plain_word(w) for w in vocabulary.to_pylist()], pa.string())
+    plain = pc.replace_substring_regex(pc.utf8_lower(vocabulary), _AROUND, "")
     hashes = hash_words(plain)
-    kept = np.array([bool(w) for w in plain.to_pylist()], bool)[codes]
+    kept = pc.not_equal(plain, "").to_numpy(zero_copy_only=False)[codes]
     return hashes[codes][kept], np.r_[0, np.cumsum(kept)][offsets]
 
 
