@@ -160,10 +160,14 @@ def location_dimension(trips: DataFrame, file_col: str = SILVER_FILE,
     return ids.select(*by, F.col("location_id").cast("bigint"), "PULocationID", "DOLocationID")
 
 
-def last_file(trips: DataFrame, file_col: str = SILVER_FILE) -> DataFrame:
+def last_file(trips: DataFrame, file_col: str = SILVER_FILE,
+              files: DataFrame | None = None) -> DataFrame:
     """Rows of the file whose key is greatest in code-point order.
 
-    The greatest key is a one-row aggregate, broadcast into a semi join.
+    ``files`` lists the keys to choose from in a column of the same name, so
+    that a last file without any row gives no rows; by default only files with
+    rows count. The greatest key is a one-row aggregate, broadcast into a semi
+    join.
     """
-    greatest = trips.agg(F.max(file_col).alias(file_col))
+    greatest = (trips if files is None else files).agg(F.max(file_col).alias(file_col))
     return trips.join(F.broadcast(greatest), file_col, "left_semi")

@@ -1,7 +1,10 @@
 -- Nine measures per pickup month over the last silver file only.
 WITH silver AS (
   SELECT * FROM ({silver_rows}) s
-  WHERE silver_file = (SELECT max(silver_file) FROM ({silver_rows}) m)
+  WHERE silver_file = (
+    SELECT max(replace(source_file, 'bronze/', 'silver/')) FROM trip_records
+    WHERE starts_with(source_file, 'bronze/year=2024/') AND contains(source_file, 'month=')
+      AND ends_with(source_file, '.parquet'))
 ),
 v AS (
   SELECT tpep_pickup_datetime AS ts, VendorID,

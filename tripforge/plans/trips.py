@@ -130,7 +130,13 @@ def first_occurrence_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _last_silver_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gold.last_file(silver_rows(spark, tables_dir))
+    """Silver rows of the last processed file, none if it has no complete row.
+
+    Its key is looked up first, so the scan can skip the other files' rows.
+    """
+    processed = scan_parquet(spark, tables_dir)
+    last = processed.agg(F.max(SOURCE_FILE)).first()[0]
+    return cleaning.to_silver(processed.where(F.col(SOURCE_FILE) == F.lit(last)))
 
 
 def monthly_fact_last_file(spark: SparkSession, tables_dir: str) -> DataFrame:

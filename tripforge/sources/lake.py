@@ -8,13 +8,13 @@ URI that pyarrow and Spark both understand (local paths, ``file://``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripforge.operators.cleaning import drop_any_null, trip_columns_of
 from tripforge.schemas import GOLD_INPUT_COLUMNS, SOURCE_FILE, SOURCE_ROW
-from tripforge.sources.trips import conform_trips
+from tripforge.sources.trips import conform_trips, failed_conversions
 
 LISTING_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
@@ -67,8 +67,8 @@ def list_store(spark: SparkSession, lake_root: str, store: str) -> DataFrame:
     return spark.createDataFrame(rows, LISTING_SCHEMA)
 
 
-def _check_files(lake_root: str, required: list[str]):
-    """Executor-side footer check. Self-contained (standard library, pandas
+def _check_files(lake_root: str, required: list[str], read_data: bool = False):
+    """Executor-side file check. Self-contained (standard library, pandas
     and pyarrow only) so executors need nothing but those installed."""
     def check(batches):
         import os
@@ -96,7 +96,10 @@ def _check_files(lake_root: str, required: list[str]):
                         out.append((key, "empty", None, "zero-byte object", None))
                         continue
                     with filesystem.open_input_file(full) as handle:
-                        schema = pq.read_schema(handle)
+                        file = pq.ParquetFile(handle)
+                        schema = file.schema_arrow
+                        for _ in file.iter_batches() if read_data else ():
+                            pass
                     names, types = list(schema.names), [str(t) for t in schema.types]
                 except Exception as exc:
                     out.append((key, "unreadable", None, f"{type(exc).__name__}: {exc}", None))
@@ -115,18 +118,59 @@ def _check_files(lake_root: str, required: list[str]):
 
 
 def isolate_bad_files(files: DataFrame, lake_root: str,
-                      required: list[str] = GOLD_INPUT_COLUMNS) -> DataFrame:
+                      required: list[str] = GOLD_INPUT_COLUMNS,
+                      read_data: bool = False) -> DataFrame:
     """Check every listed file before reading it: 'empty' (zero bytes),
     'unreadable' (not Parquet, or nanosecond timestamps), 'missing_columns' (lacks a required column,
     names compared ignoring case) or 'ok', with the file's column names and types.
 
-    The checks read only Parquet footers and run on the executors, spread over
-    the listing; one bad file never stops the others.
+    The checks read only Parquet footers, or all data with ``read_data``, which
+    also finds damaged pages. They run on the executors, spread over the
+    listing; one bad file never stops the others.
     """
     paths = files.select("path").distinct()
     n = max(1, min(paths.sparkSession.sparkContext.defaultParallelism * 4, 10_000))
     return paths.repartition(n, "path").mapInPandas(
-        _check_files(lake_root, required), FILE_CHECK_SCHEMA)
+        _check_files(lake_root, required, read_data), FILE_CHECK_SCHEMA)
+
+
+def _files_by_layout(checks: DataFrame) -> list[list[str]]:
+    """Keys of the 'ok' files, one list per file layout (column names and types).
+
+    The layouts and their keys are file metadata, small enough to plan with.
+    """
+    groups: dict[tuple, list[str]] = {}
+    for row in checks.where(F.col("status") == "ok").select(
+            "path", "file_columns", "file_types").collect():
+        groups.setdefault((*row.file_columns, *row.file_types), []).append(row.path)
+    return [sorted(keys) for keys in groups.values()]
+
+
+def mark_unconvertible_files(spark: SparkSession, lake_root: str, checks: DataFrame,
+                             layer: str = "bronze") -> DataFrame:
+    """The checks with status 'unconvertible' for each 'ok' file that holds a
+    value its trip column's type cannot take, such as a pickup time that is no
+    time. Only columns stored in another type are read."""
+    found = None
+    for keys in _files_by_layout(checks):
+        raw = spark.read.parquet(*[f"{lake_root.rstrip('/')}/{k}" for k in keys])
+        failing = failed_conversions(raw)
+        if not failing:
+            continue
+        names = F.concat_ws(", ", *[F.when(F.max(c), F.lit(n)) for n, c in failing.items()])
+        bad = raw.groupBy(_file_key(layer).alias("path")).agg(names.alias("columns")).where("columns <> ''")
+        found = bad if found is None else found.union(bad)
+    if found is None:
+        return checks
+    error = F.concat(F.lit("values that do not convert in: "), F.col("columns"))
+    return checks.join(found, "path", "left").select(
+        "path", F.when(F.col("columns").isNull(), F.col("status")).otherwise("unconvertible").alias("status"),
+        "file_columns", F.coalesce(error, "error").alias("error"), "file_types")
+
+
+def _file_key(layer: str) -> Column:
+    """Key of the file that a scanned row comes from."""
+    return F.regexp_extract(F.col("_metadata.file_path"), rf".*/({layer}/year=[^/]*/.*)$", 1)
 
 
 def read_trip_files(spark: SparkSession, lake_root: str, keys: list[str],
@@ -141,8 +185,7 @@ def read_trip_files(spark: SparkSession, lake_root: str, keys: list[str],
     """
     paths = [f"{lake_root.rstrip('/')}/{k}" for k in keys]
     raw = spark.read.parquet(*paths)
-    key = F.regexp_extract(F.col("_metadata.file_path"), rf".*/({layer}/year=[^/]*/.*)$", 1)
-    with_lineage = raw.select("*", key.alias(SOURCE_FILE),
+    with_lineage = raw.select("*", _file_key(layer).alias(SOURCE_FILE),
                               F.col("_metadata.row_index").alias(SOURCE_ROW))
     if complete_rows_only:
         with_lineage = drop_any_null(with_lineage, trip_columns_of(with_lineage))
@@ -153,16 +196,9 @@ def read_checked_trip_files(spark: SparkSession, lake_root: str, checks: DataFra
                             layer: str = "bronze",
                             complete_rows_only: bool = False) -> DataFrame | None:
     """Read the 'ok' files of :func:`isolate_bad_files`, one scan per file
-    layout (column names and types), combined by name. None when no file is ok.
-
-    The layouts and their keys are file metadata, small enough to plan with.
-    """
-    groups: dict[tuple, list[str]] = {}
-    for row in checks.where(F.col("status") == "ok").select(
-            "path", "file_columns", "file_types").collect():
-        groups.setdefault((*row.file_columns, *row.file_types), []).append(row.path)
-    frames = [read_trip_files(spark, lake_root, sorted(keys), layer, complete_rows_only)
-              for keys in groups.values()]
+    layout (column names and types), combined by name. None when no file is ok."""
+    frames = [read_trip_files(spark, lake_root, keys, layer, complete_rows_only)
+              for keys in _files_by_layout(checks)]
     if not frames:
         return None
     out = frames[0]

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripforge.functions.missing import is_missing
 from tripforge.schemas import SOURCE_FILE, SOURCE_ROW, TRIP_FIELDS
 
 
@@ -34,6 +35,21 @@ def _conform(df: DataFrame, name: str, dtype: T.DataType) -> Column:
     return col.try_cast(dtype).alias(name)
 
 
+def failed_conversions(df: DataFrame) -> dict[str, Column]:
+    """Per trip column that ``df`` stores in a type whose values may not convert,
+    the test for a present value that does not."""
+    out = {}
+    for name, dtype in TRIP_FIELDS:
+        src = _find(df, name)
+        stored = df.schema[src].dataType if src else dtype
+        if stored == dtype or isinstance(stored, (T.IntegralType, T.TimestampType)):
+            continue
+        col = F.col(f"`{src}`")
+        missing = is_missing(src, isinstance(stored, (T.DoubleType, T.FloatType)))
+        out[name] = ~missing & col.try_cast(dtype).isNull()
+    return out
+
+
 def conform_trips(df: DataFrame, keep: list[str] = (SOURCE_FILE, SOURCE_ROW)) -> DataFrame:
     """The nineteen trip columns in the current types, then the ``keep`` columns."""
     cols = [_conform(df, n, t) for n, t in TRIP_FIELDS]
