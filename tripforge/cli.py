@@ -74,7 +74,10 @@ def main(argv: list[str] | None = None) -> int:
     else:
         lines = read_text_lines(spark, args.lake, "gold")
         out = load_warehouse(spark, lines, args.warehouse, args.work, args.mode)
-        rows = [r.asDict() for r in out.collect()]
+        rows = [r.asDict() for r in out.where("batch IS NOT NULL").collect()]
+        if not rows:
+            print(f"no export found under {args.lake.rstrip('/')}/gold/batch=<id>/", file=sys.stderr)
+            return 1
     for row in rows:
         print(json.dumps(row, default=str))
     return 0

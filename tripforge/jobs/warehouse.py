@@ -20,9 +20,10 @@ def load_warehouse(spark: SparkSession, lines: DataFrame, warehouse_root: str, w
     rows and the per-batch decisions are written to ``work_dir`` before any
     star table is touched, and only accepted batches are appended. Mode
     'replace' (default) overwrites each loaded batch's partition in every table,
-    also where the batch has no row left, so a rerun leaves it loaded once; 'append' adds another copy. ``tables`` limits which tables are
-    written (all four by default). Returns one row per batch: batch, status,
-    reason and the rows appended per table.
+    also where the batch has no row left, so a rerun leaves it loaded once;
+    'append' adds another copy. ``tables`` limits which tables are written (all
+    four by default). Returns one row per batch: batch, status, reason and the
+    rows appended per table.
     """
     work = work_dir.rstrip("/")
     create_star_tables(spark, warehouse_root)

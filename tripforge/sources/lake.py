@@ -215,11 +215,12 @@ def read_text_lines(spark: SparkSession, lake_root: str, prefix: str,
     of its split and the position inside the split."""
     root = lake_root.rstrip("/")
     raw = (spark.read.option("recursiveFileLookup", True).text(f"{root}/{prefix}")
+           .where(F.lower("_metadata.file_path").endswith(suffix.lower()))
            .select(F.col("_metadata.file_path").alias("_file"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_seq"), F.col("value").alias("line")))
     top = prefix.split("/", 1)[0]
     key = F.regexp_extract("_file", rf".*/({top}/.*)$", 1)
-    rows = raw.where(F.lower("_file").endswith(suffix.lower())).withColumn("path", key)
+    rows = raw.withColumn("path", key)
     w = Window.partitionBy("_file").orderBy("_block", "_seq")
     return rows.select("path", F.row_number().over(w).cast("bigint").alias("line_no"), "line")
