@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tripforge.llm import benchmark_leaks, near_copies, vector_links
 
@@ -104,3 +105,12 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
         assert {(r.doc_id, r.item_id) for r in found} == expected
     assert {r.doc_id for r in benchmark_leaks.without_leaks(documents, bench).collect()} == {100, 101, 102, 103}
     assert benchmark_leaks.find_leaks(documents, bench.limit(0)).count() == 0
+
+
+def test_possible_members_keep_every_row_of_a_member_and_few_others(spark):
+    rows = spark.range(20_000).select(F.col("id").cast("long"), F.lit("x").alias("text"))
+    members = rows.where("id % 100 = 7").union(rows.where("id = 7")).select("id")
+    kept = {r["id"] for r in near_copies.possible_members(rows.union(rows.where("id = 7")), members).collect()}
+    assert set(range(7, 20_000, 100)) <= kept
+    assert len(kept) < 250
+    assert near_copies.possible_members(rows, members.limit(0)).count() == 0

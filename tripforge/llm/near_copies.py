@@ -18,6 +18,7 @@ of their sets reaches the threshold, and linked documents form groups.
 4. Surviving pairs tie documents to candidate groups. The full shingle sets of a
    group are compared in one place, so each text travels once and not once per
    pair; only edges that tie the confirmed groups together are written out.
+   A bitmap of the candidates keeps most other texts from being sent at all.
 
 The band layout misses a pair at similarity 0.8 with a probability of 3e-6.
 """
@@ -80,6 +81,23 @@ def document_sets(text: pa.Array, size: int) -> Iterator[np.ndarray]:
         yield np.unique(shingle_hashes(words[offsets[i]:offsets[i + 1]], size))
 
 
+# Bits of the map of candidate ids; its 64-bit words are broadcast, 2**18 at most.
+_MAP_BITS = 1 << 24
+
+
+def possible_members(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows whose ``id`` may be among the ids of ``members``, without a shuffle of the rows.
+
+    All rows of a member stay. Of the others, about one in ``_MAP_BITS`` stays for
+    each different member, so a join still has to follow.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(_MAP_BITS))
+    word, bit = F.floor(place / 64), F.expr(f"shiftleft(1L, CAST(pmod(xxhash64(id), {_MAP_BITS}) % 64 AS INT))")
+    bitmap = members.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return (rows.withColumn("word", word).join(F.broadcast(bitmap), "word")
+            .where(F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits"))
+
+
 _SIGNED = "doc_id long, n_shingles long, digest binary, signature binary, bands array<long>"
 
 
@@ -263,7 +281,7 @@ def near_copy_groups(spark: SparkSession, documents: DataFrame,
         tiles = (placed.join(blocks, "group")
                  .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
                  .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                 .join(texts.withColumnRenamed("doc_id", "id"), "id")
+                 .join(possible_members(texts.withColumnRenamed("doc_id", "id"), placed), "id")
                  .select("group", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
                          "id", "block", "text"))
         return stored(tiles.repartition("group", "i", "j").sortWithinPartitions("group", "i", "j")
