@@ -128,3 +128,20 @@ def test_duplicates_treat_negative_zero_as_zero(spark):
     got = [(r.copies, r.files, r.first_file, r.first_row)
            for r in quality.duplicate_trip_rows(df).collect()]
     assert got == [(2, 2, "a", 1)]
+
+
+def test_zone_trends_show_gaps_ties_and_zones_without_trips(spark):
+    def trip(year, month, zone):
+        return dt.datetime(year, month, 5), zone, 10.0
+
+    # November 2023 is not covered; zone 2 has no trip in January.
+    recs = [trip(2023, 12, 1), trip(2023, 12, 2), trip(2024, 1, 1), trip(2024, 1, 1), trip(2024, 3, 2),
+            trip(2023, 11, 3)]
+    df = spark.createDataFrame(recs, "tpep_pickup_datetime timestamp_ntz, PULocationID long, total_amount double")
+    months = [(2023, 12), (2024, 1), (2024, 3), (2024, 4)]
+    assert {tuple(r) for r in trends.zone_trends(df, months).collect()} == {
+        (2023, 12, 1, 1, 10.0, 0.5, None, None, 1), (2023, 12, 2, 1, 10.0, 0.5, None, None, 1),
+        (2024, 1, 1, 2, 20.0, 1.0, 1, 1.0, 1), (2024, 1, 2, 0, 0.0, 0.0, -1, -1.0, 2),
+        (2024, 3, 1, 0, 0.0, 0.0, None, None, 2), (2024, 3, 2, 1, 10.0, 1.0, None, None, 1),
+        (2024, 4, 1, 0, 0.0, None, 0, None, 1), (2024, 4, 2, 0, 0.0, None, -1, -1.0, 1)}
+    assert trends.zone_trends(df, []).count() == 0

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripforge.functions.calendar import date_of, day_of_week, month_of
+from tripforge.functions.calendar import date_of, day_of_week, month_of, year_of
 from tripforge.functions.missing import exact_sum_sql, mean_skip_missing, oversized_sum_sql, sum_skip_missing
 
 
@@ -122,3 +122,38 @@ def hourly_demand(trips: DataFrame) -> DataFrame:
         mean_skip_missing("trip_distance").alias("avg_trip_distance"))
     week = Window.partitionBy(F.lit(0))
     return cells.withColumn("share_of_trips", F.col("trips") / F.sum("trips").over(week))
+
+
+def zone_trends(trips: DataFrame, months: list[tuple[int, int]]) -> DataFrame:
+    """Trips and revenue of each pickup zone per month, its share of the month's
+    trips, its rank, and the change against the calendar month before.
+
+    Only the (year, month) pairs of ``months`` count. A zone with a trip in any
+    of them has a row in all of them. Changes are null where the month before is
+    not among them, and ``growth`` also where the zone had no trip then.
+    """
+    covered = F.array(*[F.struct(F.lit(y).alias("year"), F.lit(m).alias("month")) for y, m in months]).cast(
+        "array<struct<year:bigint,month:bigint>>")
+    ts = F.col("tpep_pickup_datetime")
+    month = ["year", "month"]
+    counted = (trips.withColumns({"year": year_of(ts), "month": month_of(ts)})
+               .where(F.array_contains(covered, F.struct(*month)))
+               .groupBy(*month, "PULocationID")
+               .agg(F.count(F.lit(1)).alias("trips"), sum_skip_missing("total_amount").alias("revenue")))
+    # From here on there is one row per zone and month.
+    by_zone = counted.groupBy("PULocationID").agg(F.map_from_entries(F.collect_list(
+        F.struct(F.struct(*month), F.struct("trips", "revenue")))).alias("known"))
+    cells = (by_zone.select("PULocationID", "known", F.explode(covered).alias("at"))
+             .withColumn("cell", F.try_element_at("known", F.col("at")))
+             .select("at.year", "at.month", "PULocationID", F.coalesce("cell.trips", F.lit(0)).alias("trips"),
+                     F.coalesce("cell.revenue", F.lit(0.0)).alias("revenue")))
+    number = F.col("year") * 12 + F.col("month")
+    zone, whole = Window.partitionBy("PULocationID").orderBy(number), Window.partitionBy(*month)
+    before = F.when(F.lag(number).over(zone) == number - 1, F.lag("trips").over(zone))
+    total = F.sum("trips").over(whole)
+    change = F.col("trips") - F.col("before")
+    return (cells.withColumn("before", before)
+            .select(*month, "PULocationID", "trips", "revenue",
+                    F.when(total > 0, F.col("trips") / total).alias("share"), change.alias("trips_change"),
+                    F.when(F.col("before") > 0, change / F.col("before")).alias("growth"),
+                    F.rank().over(whole.orderBy(F.desc("trips"))).cast("bigint").alias("rank")))

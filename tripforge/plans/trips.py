@@ -215,3 +215,12 @@ def demand_forecast(spark: SparkSession, tables_dir: str, horizon: int = 3) -> D
 def hourly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips and revenue of silver trips per weekday and pickup hour."""
     return trends.hourly_demand(silver_rows(spark, tables_dir))
+
+
+def zone_trends(spark: SparkSession, tables_dir: str, years: tuple[int, ...] = (2023, 2024)) -> DataFrame:
+    """Monthly development of every pickup zone over the months that have files."""
+    rows = scan_mixed_schemas(spark, tables_dir, years)
+    # One pair per month folder.
+    months = (rows.select(folder_number(SOURCE_FILE, "year").alias("year"),
+                          folder_number(SOURCE_FILE, "month").alias("month")).dropna().distinct().collect())
+    return trends.zone_trends(cleaning.drop_any_null(rows, TRIP_COLUMNS), sorted((m.year, m.month) for m in months))
