@@ -94,6 +94,21 @@ def test_secrets(spark):
     assert masked[2] == "see [SECRET] now" and masked[1] == "[SECRET] [SECRET]" and masked[4] is None
 
 
+def test_random_keys_among_ordinary_identifiers(spark):
+    # Made-up keys and identifiers.
+    rng = random.Random(11)
+    words = "account billing cache device export filter gateway header invoice journal kernel layout".split()
+    keys = ["".join(rng.choices(string.ascii_letters + string.digits, k=n)) for n in (24, 32, 40) for _ in range(40)]
+    plain = [form(rng.choices(words, k=4)) for _ in range(80) for form in (
+        "_".join, "/".join, lambda w: "".join(map(str.title, w)), lambda w: "_".join(w).upper() + "_2")]
+    plain += [string.ascii_letters + string.digits, "20240101120000123456", "-" * 40]
+    rows = spark.createDataFrame([(i, f"see {t} now") for i, t in enumerate(keys + plain)], "doc_id long, text string")
+    found = {r.doc_id for r in secret_scan.find_secrets(rows).collect() if r.secrets}
+    assert not {i for i in found if i >= len(keys)}
+    for first in (0, 40, 80):
+        assert len(found & set(range(first, first + 40))) >= 38
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     text = "jo.3@x.org 4111111111111111 +1 (017) 555-7713 129.38.82.176 2024-02-29"
     rows = [(1, text), (2, "again " + text), (3, None), (4, ""), (5, "2023-02-30 999.1.1.1 12345")]

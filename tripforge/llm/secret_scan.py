@@ -1,18 +1,16 @@
 """Credentials in texts, by known shapes and by a battery of randomness tests.
 
 Known shapes are assigned passwords and tokens, access key ids and long hex runs.
-Beyond them, any long run of key characters is examined as a possible key. Its
-encoding (hex, base 32 or base 64) gives the alphabet, and three statistics ask
-whether an ordinary string of its length would look as random:
+Beyond them, any long run of key characters is examined as a possible key. Three
+statistics tell random strings from ordinary ones such as identifiers and paths:
 
-* chi-squared: how evenly the alphabet is used,
+* uniformity: how evenly the characters are used,
 * runs: how often letters, capitals and digits take turns,
-* serial correlation: how little a character says about the next.
+* neighbours: how few pairs of characters are common in words or in sequence.
 
-The largest of the three p-values stands for the string, so it has to look random
-in every respect. Within each range of lengths the Benjamini-Hochberg rule bounds
-the share of ordinary strings among those reported. Short strings cannot reach
-small p-values and are reported only where a known shape fits.
+Their weighted sum is one statistic, whose p-value says how often an ordinary
+string reaches it. Within each range of lengths the Benjamini-Hochberg rule bounds
+the share of ordinary strings among those reported.
 
 Everything is built from Spark column expressions, row by row; only the
 histogram of p-values is gathered.
@@ -37,12 +35,19 @@ ASSIGNED = 6
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}={0,2}"
 RANDOM = "random"
 
-# How ordinary strings behave: their chi-squared statistic grows by SKEW per
-# character (by alphabet size), the class of character changes with probability
-# CHANGES, and neighbouring characters correlate by CORRELATION.
-SKEW = {16: 1.2, 32: 2.0, 64: 3.2}
-CHANGES, CORRELATION = 0.15, 0.5
-SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+# Pairs of letters that are common in words or follow each other in the alphabet.
+WORD_PAIRS = ("a[bcdglmnprst]|b[acilu]|c[adehiklmort]|d[aeio]|e[acdfglmnpqrstvxy]|f[egilo]|g[ehiln]|h[aei]|"
+              "i[abcdefgjlmnoprstz]|j[k]|k[el]|l[aeilmostu]|m[aeilnop]|n[acdefgiostuv]|o[cdlmnprstuw]|"
+              "p[aeilopqrty]|q[ru]|r[aceimorsty]|s[acehiklopstu]|t[acehiloprstuy]|u[elmnprstv]|v[aeimw]|"
+              "w[ix]|x[ty]|y[pz]|z[e]")
+NEIGHBOURS = f"(?=(?:{WORD_PAIRS}|{WORD_PAIRS.upper()}|01|12|23|34|45|56|67|78|89|90))"
+RUNS, SEPARATORS = "[A-Z]?[a-z]+|[A-Z]+|[0-9]+", "[^A-Za-z0-9]+"
+
+# Weights that best tell random keys from 50,000 identifiers and paths of source
+# code. Of as many others, a share of 10 ** -((COMMON + DECAY * sum) / 10) or less
+# reaches a given sum.
+UNEVEN, RUN, NEIGHBOUR, LENGTH = -2.14, 0.74, -0.99, 0.28
+COMMON, DECAY = 17, 4
 
 _SPAN = "array<struct<start:int,rank:int,end:int,kind:string>>"
 _CANDIDATE = "array<struct<start:int,end:int,band:int,level:int>>"
@@ -88,37 +93,18 @@ def _known(text: Column) -> Column:
     return F.sort_array(F.concat(*(spans(rank, kind) for rank, kind in enumerate(PATTERNS))))
 
 
-def _evidence(z: Column) -> Column:
-    """-10 log10 of the upper tail of the normal distribution (logistic approximation)."""
-    return 10 * F.log10(1 + F.exp(F.least(1.5976 * z + 0.07056 * z * z * z, F.lit(600.0))))
-
-
 def _level(key: Column) -> Column:
-    """Evidence that a string is random rather than ordinary, in tenths of a decimal digit."""
+    """Evidence that a string is random rather than ordinary, as -10 log10 of its p-value."""
 
-    def tests(q: Column) -> Column:
-        s, size, v = q["s"], q["size"], q["v"]
-        n = F.length(s).cast("double")
-        skew = F.when(size == 16, SKEW[16]).when(size == 32, SKEW[32]).otherwise(SKEW[64])
+    def combined(s: Column) -> Column:
+        n = F.length(s)
         squares = F.aggregate(F.array_distinct(F.split(s, "")), F.lit(0.0), lambda t, c: t + F.pow(
-            F.length(s) - F.length(F.replace(s, c, F.lit(""))), F.lit(2.0)))
-        uniformity = size * squares / n - n
-        turns = F.length(F.regexp_replace(s, "[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+", "#")) - 1
-        mean = F.aggregate(v, F.lit(0.0), lambda t, x: t + x) / n
-        spread = F.aggregate(v, F.lit(0.0), lambda t, x: t + (x - mean) * (x - mean)) / n
-        serial = F.aggregate(
-            F.zip_with(F.slice(v, 2, F.length(s)), v, lambda x, y: (x - mean) * (y - mean)), F.lit(0.0),
-            lambda t, x: t + F.coalesce(x, F.lit(0.0))) / (n * F.greatest(spread, F.lit(1e-9)))
-        return F.least(
-            _evidence((size - 1 + n * skew - uniformity) / F.sqrt(2 * (size - 1 + 2 * n * skew))),
-            _evidence((turns - (n - 1) * CHANGES) / F.sqrt((n - 1) * CHANGES * (1 - CHANGES))),
-            _evidence((CORRELATION - F.abs(serial)) * F.sqrt(n)))
-
-    plain = F.regexp_replace(key, "=+$", "")
-    size = (F.when(plain.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16.0).when(plain.rlike("^[A-Z2-7]+$"), 32.0)
-            .otherwise(64.0))
-    values = F.transform(F.split(plain, ""), lambda c: F.instr(F.lit(SYMBOLS), c).cast("double"))
-    return _let(F.struct(plain.alias("s"), size.alias("size"), values.alias("v")), tests).cast("int")
+            n - F.length(F.replace(s, c, F.lit(""))), F.lit(2.0)))
+        runs = F.regexp_count(s, F.lit(RUNS)) - F.regexp_count(s, F.lit(SEPARATORS))
+        return (UNEVEN * squares / n + RUN * runs + NEIGHBOUR * F.regexp_count(s, F.lit(NEIGHBOURS)) + LENGTH * n)
+
+    total = _let(F.regexp_replace(key, "=+$", ""), combined)
+    return F.greatest(F.lit(0), F.floor(COMMON + DECAY * total).cast("int"))
 
 
 def _candidates(text: Column) -> Column:
