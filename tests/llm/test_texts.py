@@ -158,6 +158,28 @@ def test_toxicity_on_held_out_texts(spark):
     assert found[900].predicted == found[901].predicted == 0
 
 
+def test_toxicity_is_learned_from_long_texts(spark):
+    rng = random.Random(7)
+    words = [a + b for a in "bcdfgklm" for b in ("ano", "eri", "ulo", "ita")]
+    rows = []
+    for k in range(60):
+        text = rng.choices(words, k=2500)
+        for at in rng.sample(range(2500), 3 if k % 2 else 0):
+            text[at] = "zonk"
+        rows.append((k, " ".join(text), k % 2))
+    model = toxic_spans.fit_on(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    assert min(len(text) for _, text, _ in rows) > 8000
+    scores, _ = toxic_spans.score_texts(pa.array([t for _, t, _ in rows] + ["bano zonk", "bano " * 20]), model)
+    assert (scores >= 0.5).tolist() == [k % 2 == 1 for k in range(60)] + [True, False]
+
+
+@pytest.mark.parametrize("labels", [[], [None, None], [0, 0], [1, 1]])
+def test_no_text_is_toxic_without_labels_of_both_kinds(spark, labels):
+    rows = spark.createDataFrame([(k, "a b c", x) for k, x in enumerate(labels)], "doc_id long, text string, toxic int")
+    scores, spans = toxic_spans.score_texts(pa.array(["word " * 5000, "a b c", "", None]), toxic_spans.fit_on(rows))
+    assert len(set(scores)) == 1 and scores[0] < 0.5 and not any(spans)
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("com", "/", "allow"), ("a.com", "/x", "block"), ("a.com", "/x", "allow")],
                                   url_rules.RULE_SCHEMA)

@@ -19,6 +19,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,8 @@ from tripforge.llm.texts import plain_word, split_words, text_slices
 @dataclass(frozen=True)
 class Settings:
     sample: int = 4000          # most labelled documents used to fit the model
-    sample_chars: int = 8000    # texts longer than this are not used to fit it
+    sample_chars: int = 16_000_000  # most characters these have together
+    run: int = 1000             # words of a text that are fitted as one chain
     min_contexts: int = 5       # different neighbour pairs a marking word needs,
     min_share: float = 0.01     # and at least this share of the toxic documents
     min_ratio: float = 12.0     # its document frequency in toxic over other documents
@@ -49,6 +51,8 @@ class Model:
     offset: float
 
 
+# Scores every text the same and far below one half.
+NO_EVIDENCE = Model({}, -12.0, np.zeros((2, 2)), 0.0, -3.0)
 BEGINNING = 4  # letters of a word's beginning
 
 
@@ -111,11 +115,18 @@ def _marking_features(docs: list[list[str]], toxic: np.ndarray, s: Settings) ->
 
 
 def fit(texts: list[str], labels: list[int], s: Settings | None = None) -> Model:
-    """Learn the field from a bounded list of labelled texts."""
+    """Learn the field from a bounded list of labelled texts.
+
+    Where no word tells toxic texts from others, as with labels of one kind
+    only, the model finds nothing toxic.
+    """
     s = s or Settings()
-    docs = [[plain_word(w) for w in (text or "").split()] for text in texts]
+    plain = cache(plain_word)
+    docs = [[plain(w) for w in (text or "").split()] for text in texts]
     toxic = np.asarray(labels, np.int64)
     marks = _marking_features(docs, toxic, s)
+    if not marks or toxic.all():
+        return NO_EVIDENCE
     ids: dict[str, int] = {"": 0}
     vocabulary: dict[str, int] = {}
     codes = np.array([vocabulary.setdefault(w, len(vocabulary)) for d in docs for w in d], np.int64)
@@ -125,8 +136,11 @@ def fit(texts: list[str], labels: list[int], s: Settings | None = None) -> Model
     is_mark = np.array([w in marks or _beginning(w) in marks for w in vocabulary] or [False])
     owner = np.repeat(np.arange(len(docs)), np.diff(offsets))
     truth = (is_mark[codes] & (toxic[owner] == 1)).astype(float)
-    follows = np.ones(len(codes), bool)   # the token before is of the same document
-    follows[offsets[:-1][np.diff(offsets) > 0]] = False
+    # Long texts are cut into several chains, since all chains advance word by word.
+    chains = np.unique(np.concatenate(
+        [offsets, *(np.arange(a, b, s.run) for a, b in zip(offsets[:-1], offsets[1:], strict=True))]))
+    follows = np.ones(len(codes), bool)   # the token before is of the same chain
+    follows[chains[:-1]] = False
     follows = follows[1:]
 
     theta, bias, trans = np.zeros(len(ids)), -2.0, np.zeros((2, 2))
@@ -145,7 +159,7 @@ def fit(texts: list[str], labels: list[int], s: Settings | None = None) -> Model
         return np.array([[len(a) - one - two + both, two - both], [one - both, both]])
 
     for _ in range(s.steps if len(codes) else 0):
-        p = marginals(odds(), offsets, trans)
+        p = marginals(odds(), chains, trans)
         gap = truth - p
         word_gap = np.bincount(codes, gap, len(features))
         slope = sum(np.bincount(features[:, k], word_gap, len(ids)) for k in (0, 1)) / np.sqrt(uses)
@@ -206,16 +220,24 @@ def fit_on(labelled: DataFrame, settings: Settings | None = None) -> Model:
     """Fit on at most ``settings.sample`` rows of ``doc_id``, ``text``, ``toxic``.
 
     Rows are chosen by a hash of doc_id, half from each label, so a rare label
-    is represented. Null labels and null texts are left out; no usable row
-    gives a model that scores every document the same.
+    is represented; together they have at most ``settings.sample_chars``
+    characters, or one text of each label if that is longer. Null labels and
+    null texts are left out; no usable row gives a model that scores every
+    document the same, below one half.
     """
     s = settings or Settings()
     usable = labelled.where("toxic IS NOT NULL AND text IS NOT NULL").select(
-        "text", (F.col("toxic") > 0).cast("int").alias("toxic"), F.xxhash64("doc_id").alias("h")
-    ).where(F.length("text") <= s.sample_chars)
-    rows = [r for label in (0, 1)
-            for r in usable.where(F.col("toxic") == label).orderBy("h", "text").limit(s.sample // 2).collect()]
-    return fit([r["text"] for r in rows], [r["toxic"] for r in rows], s)
+        "text", (F.col("toxic") > 0).cast("int").alias("toxic"), F.xxhash64("doc_id").alias("h"))
+    texts, labels = [], []
+    for label in (0, 1):
+        of_label = usable.where(F.col("toxic") == label)
+        sizes = of_label.select("h", F.length("text").alias("n")).orderBy("h", "n").limit(s.sample // 2).collect()
+        total = np.cumsum([r["n"] for r in sizes])
+        rows = max(1, int(np.searchsorted(total, s.sample_chars // 2, side="right")))
+        found = of_label.orderBy("h", F.length("text"), "text").limit(rows).collect() if sizes else []
+        texts += [r["text"] for r in found]
+        labels += [label] * len(found)
+    return fit(texts, labels, s)
 
 
 def tag_documents(documents: DataFrame, model: Model) -> DataFrame:
