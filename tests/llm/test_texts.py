@@ -180,6 +180,21 @@ def test_no_text_is_toxic_without_labels_of_both_kinds(spark, labels):
     assert len(set(scores)) == 1 and scores[0] < 0.5 and not any(spans)
 
 
+def test_toxicity_of_many_rare_insults():
+    rng = random.Random(9)
+    names = ["".join(rng.choices(string.ascii_lowercase, k=7)) for _ in range(4300)]
+    words, insults = names[:4000], names[4000:]
+
+    def text(toxic):
+        return " ".join(rng.sample(rng.choices(words, k=40) + rng.sample(insults, 3 * toxic), 40 + 3 * toxic))
+
+    labels = [k % 2 for k in range(4000)]
+    model = toxic_spans.fit([text(x) for x in labels], labels)
+    scores, _ = toxic_spans.score_texts(pa.array([text(x) for x in labels]), model)
+    found = scores >= 0.5
+    assert found[1::2].mean() > 0.95 and found[::2].mean() < 0.05
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("com", "/", "allow"), ("a.com", "/x", "block"), ("a.com", "/x", "allow")],
                                   url_rules.RULE_SCHEMA)

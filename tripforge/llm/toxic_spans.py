@@ -2,9 +2,9 @@
 
 Only document labels exist, so the field learns from token labels derived from
 them: a word, or the beginning it shares with others, marks toxicity when it
-occurs far more often in toxic documents than in others and does so between many
-different neighbours. The second condition keeps words out that merely repeat
-with copies of one document.
+occurs far more often in toxic documents than in others, by more than chance
+explains, and does so between several different neighbours. The last condition
+keeps words out that merely repeat with copies of one document.
 
 The field has two states (clean, toxic), a weight per word, a weight per word
 beginning, and a weight for each pair of successive states.
@@ -20,6 +20,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from math import exp, lgamma, log
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,8 @@ class Settings:
     sample: int = 4000          # most labelled documents used to fit the model
     sample_chars: int = 16_000_000  # most characters these have together
     run: int = 1000             # words of a text that are fitted as one chain
-    min_contexts: int = 5       # different neighbour pairs a marking word needs,
-    min_share: float = 0.01     # and at least this share of the toxic documents
+    min_contexts: int = 5       # toxic documents and different neighbour pairs a marking word needs
+    false_marks: float = 0.05   # share of marking words that may be due to chance
     min_ratio: float = 12.0     # its document frequency in toxic over other documents
     steps: int = 40             # gradient steps
     ridge: float = 1e-3
@@ -98,20 +99,41 @@ def marginals(odds: np.ndarray, offsets: np.ndarray, transitions: np.ndarray) ->
     return out
 
 
+def _significant(counts: dict[str, tuple[int, int]], share: float, tested: int, false_share: float) -> set[str]:
+    """Features in more toxic documents than chance explains, by the Benjamini-Hochberg rule.
+
+    ``counts`` has the toxic and other documents of each feature that may be
+    reported, out of ``tested`` features; ``share`` is that of toxic documents.
+    """
+
+    @cache
+    def chance(c: int, d: int) -> float:
+        """P(at least c of c + d documents are toxic)."""
+        n = c + d
+        return sum(exp(lgamma(n + 1) - lgamma(k + 1) - lgamma(n - k + 1) + k * log(share) + (n - k) * log(1 - share))
+                   for k in range(c, n + 1))
+
+    p = sorted(chance(*c) for c in counts.values())
+    limit = max((x for k, x in enumerate(p, 1) if x * tested <= false_share * k), default=-1.0)
+    return {f for f, c in counts.items() if chance(*c) <= limit}
+
+
 def _marking_features(docs: list[list[str]], toxic: np.ndarray, s: Settings) -> set[str]:
     counts, contexts = (Counter(), Counter()), defaultdict(set)
     for words, label in zip(docs, toxic, strict=True):
         counts[int(label)].update({f for w in set(words) for f in (w, _beginning(w)) if f})
     n = max(1, int(toxic.sum())), max(1, int((toxic == 0).sum()))
-    needed = max(s.min_contexts, s.min_share * n[0])
-    often = {f for f, c in counts[1].items()
-             if c >= needed and c / n[0] >= s.min_ratio * (counts[0][f] + 0.5) / n[1]}
+    often = {f: (c, counts[0][f]) for f, c in counts[1].items()
+             if c >= s.min_contexts and c / n[0] >= s.min_ratio * (counts[0][f] + 0.5) / n[1]}
+    tested = sum(c + counts[1][f] >= s.min_contexts for f, c in counts[0].items())
+    tested += sum(c >= s.min_contexts and f not in counts[0] for f, c in counts[1].items())
+    often = _significant(often, n[0] / sum(n), tested, s.false_marks)
     for words, label in zip(docs, toxic, strict=True):
         for k, word in enumerate(words if label else []):
             for f in (word, _beginning(word)):
                 if f in often:
                     contexts[f].add((words[k - 1] if k else "", *words[k + 1:k + 2]))
-    return {f for f in often if len(contexts[f]) >= needed}
+    return {f for f in often if len(contexts[f]) >= s.min_contexts}
 
 
 def fit(texts: list[str], labels: list[int], s: Settings | None = None) -> Model:
