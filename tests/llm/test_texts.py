@@ -120,6 +120,24 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert (found[3].text, found[4].text, found[5].text) == (None, "", rows[4][1])
 
 
+def test_pseudonyms_of_cards_and_phones_in_common_formats(spark):
+    # Made-up numbers; the cards are well-known test numbers.
+    texts = ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "4111 1111 1111 1111 123",
+             "3782 822463 10005", "6304 0000 0000 0000 000", "+14155550123", "+1 4155550123", "4155550123",
+             "+44 7911 123456", "4111 1111 1111 1111 2024-02-29", "415-555-0123 2024-02-29"]
+    rows = spark.createDataFrame([*enumerate(texts), (90, "0.4155550123 20240229 12345")], "doc_id long, text string")
+    found = {r.doc_id: r for r in pseudonyms.pseudonymise(rows, "key").collect()}
+    digits = [re.sub(r"\D", "", found[i].text) for i in range(len(texts))]
+    for i, text in enumerate(texts):
+        assert re.sub(r"\d", "9", found[i].text) == re.sub(r"\d", "9", text)
+        assert found[i].text != text and found[i].n_replaced == (2 if "2024" in text else 1)
+    assert digits[0] == digits[1] == digits[2] == digits[3][:16] == digits[10][:16]
+    for card in (digits[0], digits[4]):
+        assert sum(sum(divmod(int(c) * (1 + k % 2), 10)) for k, c in enumerate(reversed(card))) % 10 == 0
+    assert digits[6] == digits[7] and found[6].text.startswith("+1") and found[9].text.startswith("+44 ")
+    assert found[90].n_replaced == 0
+
+
 def test_pseudonyms_of_dates_are_a_permutation(spark):
     days = spark.sql("SELECT id AS doc_id, CAST(date_add(DATE '1900-03-01', CAST(id AS INT)) AS STRING) AS text"
                      " FROM range(0, 73049, 7)")

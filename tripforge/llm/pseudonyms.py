@@ -8,9 +8,11 @@ only the key leads back.
 
 ==========  ==================================================================
 email       letters and digits before the ``@`` are permuted together
-card        13 to 19 digits that pass the Luhn check; the pseudonym passes it too
-account     other runs of 13 to 19 digits
-phone       8 to 15 digits with separators; a country code after ``+`` is kept
+card        13 to 19 digits that pass the Luhn check, in groups or not; the
+            pseudonym passes it too
+account     other runs of 13 to 19 digits, and groups of 16 to 19
+phone       8 to 15 digits in groups or after ``+``, or a run of 9 to 12; a
+            country code after ``+`` is kept
 ssn         three, two and four digits
 ip          four numbers up to 255
 date        valid dates from March 1900 to February 2100, in that range
@@ -30,9 +32,17 @@ DATE = r"(?<![\d.-])(?:\d{4}-\d{2}-\d{2}|\d{2}[/.]\d{2}[/.]\d{4})(?![\d-]|\.\d)"
 IP = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"
 SSN = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 NUMBER = r"(?<![\w])\d{13,19}(?![\w])"
+CARD = r"(?<![\w+])\d{4}[ .-](?:\d{4}[ .-]\d{4}[ .-]\d{4}(?:[ .-]\d{3})?|\d{6}[ .-]\d{4,5})(?!\w)"
+# A group of a phone number is not the beginning of an address or a date.
+GROUP = r"[ .-](?!\d{1,3}(?:\.\d{1,3}){3}|\d{4}-\d{2}-\d{2}(?!\d)|\d{2}[/.]\d{2}[/.]\d{4})"
 PHONE = (r"(?<![\w])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})"
-         r"(?:[ .-](?!\d{1,3}(?:\.\d{1,3}){3})\d{2,4}){1,4}(?![\w])")
-ANY = "|".join([EMAIL, DATE, IP, SSN, NUMBER, PHONE])
+         rf"(?:{GROUP}\d{{2,4}}){{1,4}}(?![\w])")
+INTERNATIONAL = rf"(?<![\w+])\+(?:\d{{8,15}}|\d{{1,3}}(?:{GROUP}\d{{2,8}}){{1,4}})(?!\w)"
+PLAIN_PHONE = r"(?<![\w+])(?<!\d[.,])\d{9,12}(?!\w|[.,]\d)"
+# No country code begins with another one, so it is known without a separator too.
+COUNTRY = (r"^\+\d{1,3}(?=[ .(-])|"
+           r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})(?=\d+$)")
+ANY = "|".join([EMAIL, DATE, IP, SSN, NUMBER, CARD, INTERNATIONAL, PHONE, PLAIN_PHONE])
 
 # From 1900-03-01 on every fourth year is a leap year, for 200 years:
 # 73049 days, which are the pairs of a number below 319 and one below 229.
@@ -63,7 +73,7 @@ def _permute(a: Column, b: Column, size_a: Column, size_b: Column, key: str, twe
     return F.aggregate(F.array(*(F.lit(k) for k in range(ROUNDS))), start, step)
 
 
-def _permute_symbols(text: Column, base: int, key: str, kind: str) -> Column:
+def _permute_symbols(text: Column, base: int, key: str, kind: Column) -> Column:
     """Another string of the same length over the digits of ``base`` (10 or 36)."""
 
     def chunk(part: Column) -> Column:
@@ -81,7 +91,7 @@ def _permute_symbols(text: Column, base: int, key: str, kind: str) -> Column:
             return F.when(length > 0, F.lpad(F.lower(F.conv(value.cast("string"), 10, base)), length, "0")).otherwise("")
 
         moved = _permute(number(F.left(part, half)), number(F.right(part, n - half)), size(half), size(n - half),
-                         key, F.concat(F.lit(f"{kind}:"), n.cast("string")))
+                         key, F.concat_ws(":", kind, n))
         return _let(moved, lambda m: F.concat(digits(m["a"], half), digits(m["b"], n - half)))
 
     starts = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)), F.lit(TOGETHER))
@@ -102,22 +112,42 @@ def _check_digit(body: Column) -> Column:
     return ((10 - total % 10) % 10).cast("string")
 
 
-def _pseudonym(hit: Column, key: str) -> Column:
-    digits = F.regexp_replace(hit, "[^0-9]", "")
+def _renumbered(hit: Column, key: str) -> Column:
+    """A card, account, phone or social security number with other digits in the same places."""
+
+    def is_card(number: Column) -> Column:
+        return _check_digit(F.left(number, F.length(number) - 1)) == F.right(number, F.lit(1))
+
+    def kind(digits: Column) -> Column:
+        n = F.length(digits)
+        long = ~hit.startswith("+") & n.between(13, 19)
+        # A card of 16 digits may be followed by its three-digit security code.
+        coded = long & (n == 19) & hit.rlike(r"\D\d{3}$")
+        return F.struct(digits.alias("digits"), (
+            F.when(hit.rlike(r"^\d{3}-\d{2}-\d{4}$"), "ssn").when(long & is_card(digits), "card")
+            .when(coded & is_card(F.left(digits, F.lit(16))), "coded")
+            .when(long & (hit.rlike(r"^\d+$") | (n >= 16)), "account").when(n.between(8, 15), "phone")).alias("kind"))
+
+    def changed(q: Column) -> Column:
+        digits, coded, card = q["digits"], q["kind"] == "coded", q["kind"].isin("card", "coded")
+        kept = F.when(q["kind"] == "phone", F.greatest(F.length(F.regexp_extract(hit, COUNTRY, 0)) - 1, F.lit(0))
+                      ).otherwise(0)
+        size = F.when(coded, 15).when(card, F.length(digits) - 1).otherwise(F.length(digits) - kept)
+        moved = _permute_symbols(F.substring(digits, kept + 1, size), 10, key, F.when(card, "card").otherwise(q["kind"]))
+        code = F.when(coded, _permute_symbols(F.right(digits, F.lit(3)), 10, key, F.lit("code"))).otherwise("")
+        return F.when(q["kind"].isNull(), hit).otherwise(_refill(hit, "[0-9]", _let(moved, lambda m: F.concat(
+            F.left(digits, kept), m, F.when(card, _check_digit(m)).otherwise(""), code))))
 
-    def renumbered(form: Column, kind: str) -> Column:
-        return _refill(form, "[0-9]", _permute_symbols(F.regexp_replace(form, "[^0-9]", ""), 10, key, kind))
+    return _let(_let(F.regexp_replace(hit, "[^0-9]", ""), kind), changed)
 
+
+def _pseudonym(hit: Column, key: str) -> Column:
     name = F.substring_index(hit, "@", 1)
     email = F.concat(
         _refill(name, "[A-Za-z0-9]", _permute_symbols(
-            F.lower(F.regexp_replace(name, "[^A-Za-z0-9]", "")), 36, key, "email")),
+            F.lower(F.regexp_replace(name, "[^A-Za-z0-9]", "")), 36, key, F.lit("email"))),
         F.substring(hit, F.length(name) + 1, F.length(hit)))
 
-    body = F.left(digits, F.length(digits) - 1)
-    card = _let(_permute_symbols(body, 10, key, "card"), lambda b: F.concat(b, _check_digit(b)))
-    number = F.when(_check_digit(body) == F.right(digits, F.lit(1)), card).otherwise(renumbered(hit, "account"))
-
     octets = F.transform(F.split(hit, r"\."), lambda o: o.cast("long"))
     ip = _let(octets, lambda o: F.when(F.forall(o, lambda x: x <= 255), _let(
         _permute(o[0] * 256 + o[1], o[2] * 256 + o[3], F.lit(65536), F.lit(65536), key, F.lit("ip")),
@@ -132,18 +162,12 @@ def _pseudonym(hit: Column, key: str) -> Column:
                                     pattern)))
         return F.when(day.between(0, DAYS[0] * DAYS[1] - 1), moved).otherwise(hit)
 
-    country = F.regexp_extract(hit, r"^\+\d{1,3}(?=[ .(-])", 0)
-    phone = F.when(F.length(digits).between(8, 15), F.concat(
-        country, renumbered(F.substring(hit, F.length(country) + 1, F.length(hit)), "phone"))).otherwise(hit)
-
     return (F.when(hit.contains("@"), email)
             .when(hit.rlike(r"^\d{4}-\d{2}-\d{2}$"), date("yyyy-MM-dd"))
             .when(hit.rlike(r"^\d{2}/\d{2}/\d{4}$"), date("dd/MM/yyyy"))
             .when(hit.rlike(r"^\d{2}\.\d{2}\.\d{4}$"), date("dd.MM.yyyy"))
             .when(hit.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), ip)
-            .when(hit.rlike(r"^\d{3}-\d{2}-\d{4}$"), renumbered(hit, "ssn"))
-            .when(hit.rlike(r"^\d{13,19}$"), number)
-            .otherwise(phone))
+            .otherwise(_renumbered(hit, key)))
 
 
 def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
