@@ -107,6 +107,20 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
     assert benchmark_leaks.find_leaks(documents, bench.limit(0)).count() == 0
 
 
+def test_near_copies_of_items_that_share_text_are_leaks(spark):
+    rng = random.Random(12)
+    words = [f"v{i}" for i in range(3000)]
+    twice, stem = rng.choices(words, k=60), rng.choices(words, k=50)
+    items = [twice, twice, *(stem + rng.choices(words, k=10) for _ in range(10))]
+    texts = [[*twice[:30], "other", *twice[31:]], [*items[2][:25], "other", *items[2][26:]]]
+    documents = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = [{(r.doc_id, r.item_id, round(r.similarity, 9)) for r in benchmark_leaks.find_leaks(
+        documents, bench, block_items=block).collect()} for block in (20_000, 3)]
+    assert {(d, i) for d, i, _ in found[0]} == {(0, 0), (0, 1), (1, 2)}
+    assert found[0] == found[1]
+
+
 def test_possible_members_keep_every_row_of_a_member_and_few_others(spark):
     rows = spark.range(20_000).select(F.col("id").cast("long"), F.lit("x").alias("text"))
     members = rows.where("id % 100 = 7").union(rows.where("id = 7")).select("id")

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripforge.llm.texts import hash_words, shingle_hashes, split_words, text_slices
+from tripforge.workspace import new_work_dir
 
 SHINGLE = 5
 # Punctuation around a word.
@@ -121,16 +122,23 @@ def _block(prints: np.ndarray, k: int) -> np.ndarray:
 
 @dataclass
 class Benchmark:
-    """A block of benchmark items, ready to be looked up."""
-    ids: list[int]
+    """Different texts of benchmark items, ready to be looked up.
+
+    ``ids`` has the items of each text. ``holders`` says how many texts of the
+    whole benchmark have a shingle; without it, these are the whole benchmark.
+    """
+    ids: list[list[int]]
     words: list[np.ndarray]
     similarity: float
+    holders: dict[int, int] | None = None
 
     def __post_init__(self) -> None:
         self.shingles = [Counter(shingle_hashes(w, SHINGLE).tolist()) for w in self.words]
-        holders = Counter(h for c in self.shingles for h in c)
-        # A shingle that several items share says less about each of them.
+        holders = Counter(h for c in self.shingles for h in c) if self.holders is None else self.holders
+        # A shingle that several texts share says less about each of them.
         self.weight = {h: 1 / n for h, n in holders.items() if n > 1}
+        self.holders = None
+        self.mean_weight = [sum(n * self.weight.get(h, 1.0) for h, n in c.items()) / c.total() for c in self.shingles]
         parts: dict[int, list] = {}
         for i, words in enumerate(self.words):
             window = window_for(len(words), self.similarity)
@@ -140,13 +148,16 @@ class Benchmark:
                         for w, p in parts.items()}
 
     def alike(self, item: int, words: np.ndarray) -> float:
-        """Weighted Jaccard similarity of the item and a run of words."""
+        """Weighted Jaccard similarity of the item and a run of words.
+
+        Shingles that the item lacks weigh as much as its own do on average.
+        """
         mine, other = self.shingles[item], Counter(shingle_hashes(words, SHINGLE).tolist())
-        both = total = 0.0
-        for h in mine.keys() | other.keys():
+        both, total = 0.0, self.mean_weight[item] * sum(n for h, n in other.items() if h not in mine)
+        for h, n in mine.items():
             w = self.weight.get(h, 1.0)
-            both += w * min(mine[h], other[h])
-            total += w * max(mine[h], other[h])
+            both += w * min(n, other[h])
+            total += w * max(n, other[h])
         return both / total
 
     def leaks(self, words: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], tuple]:
@@ -188,6 +199,47 @@ def word_hashes(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 _LEAK = ("doc_id long, item_id long, similarity double, first_word int, end_word int")
 
 
+_ITEM = "item_id long, text string, digest long, shingles array<long>"
+
+
+def _digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Items with a hash of their words, equal for equal words, and their different shingles."""
+    for batch in batches:
+        for part in text_slices(batch):
+            words, offsets = word_hashes(part.column("text"))
+            own = [words[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+            digests = [int(shingle_hashes(w, len(w)).view(np.int64)[0]) if len(w) else None for w in own]
+            shingles = [np.unique(shingle_hashes(w, SHINGLE)).view(np.int64) for w in own]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("item_id").cast(pa.int64()), part.column("text"), pa.array(digests, pa.int64()),
+                 pa.array(shingles, pa.list_(pa.int64()))], names=["item_id", "text", "digest", "shingles"])
+
+
+def _benchmarks(items: DataFrame, similarity: float, block_items: int) -> Iterator[Benchmark]:
+    """The whole benchmark in blocks; equal items are in the same one."""
+    blocks = max(1, math.ceil(items.count() / block_items))
+    if blocks > 1:
+        spark = items.sparkSession
+        work = new_work_dir(spark, "benchmark")
+        items.mapInArrow(_digested, _ITEM).where("digest IS NOT NULL").withColumn(
+            "block", F.pmod("digest", F.lit(blocks))).write.parquet(f"{work}/items")
+        items = spark.read.parquet(f"{work}/items")
+        held = items.select("block", "digest", F.explode("shingles").alias("h")).distinct()
+        held.groupBy("h").agg(F.count("*").alias("n"), F.collect_set("block").alias("blocks")).where(
+            "n > 1").write.parquet(f"{work}/shared")
+        shared = spark.read.parquet(f"{work}/shared")
+    for k in range(blocks):
+        rows = (items.where(F.col("block") == k) if blocks > 1 else items).select("item_id", "text").collect()
+        words, offsets = word_hashes(pa.array([r["text"] for r in rows], pa.string()))
+        texts: dict[bytes, tuple[np.ndarray, list[int]]] = {}
+        for row, a, b in zip(rows, offsets[:-1], offsets[1:], strict=True):
+            if b > a:
+                texts.setdefault(words[a:b].tobytes(), (words[a:b], []))[1].append(int(row["item_id"]))
+        holders = {r["h"] % 2**64: r["n"] for r in shared.where(F.array_contains("blocks", F.lit(k).cast("long"))
+                                                                ).select("h", "n").collect()} if blocks > 1 else None
+        yield Benchmark([ids for _, ids in texts.values()], [w for w, _ in texts.values()], similarity, holders)
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = 0.8,
                block_items: int = 20_000) -> DataFrame:
     """Benchmark items that occur in documents, one row per document and item.
@@ -201,24 +253,18 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = 0
     on either side gives no row.
     """
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text")
-    blocks = max(1, math.ceil(items.count() / block_items))
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     found = None
-    for k in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()
-        words, offsets = word_hashes(pa.array([r["text"] for r in rows], pa.string()))
-        usable = [i for i in range(len(rows)) if offsets[i + 1] > offsets[i]]
-        block = Benchmark([int(rows[i]["item_id"]) for i in usable],
-                          [words[offsets[i]:offsets[i + 1]] for i in usable], similarity)
-
+    for block in _benchmarks(items, similarity, block_items):
         def scan(batches: Iterator[pa.RecordBatch], block: Benchmark = block) -> Iterator[pa.RecordBatch]:
             schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("similarity", pa.float64()),
                                 ("first_word", pa.int32()), ("end_word", pa.int32())])
             for batch in batches:
                 for part in text_slices(batch):
                     ids = part.column("doc_id")
-                    out = [(ids[t].as_py(), block.ids[i], *match)
-                           for (t, i), match in block.leaks(*word_hashes(part.column("text"))).items()]
+                    out = [(ids[t].as_py(), item, *match)
+                           for (t, i), match in block.leaks(*word_hashes(part.column("text"))).items()
+                           for item in block.ids[i]]
                     if out:
                         columns = zip(*out, strict=True)
                         yield pa.RecordBatch.from_arrays(
