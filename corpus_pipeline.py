@@ -23,10 +23,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one row of each group of near copies, whatever their doc_ids are."""
     settings = near_copies.Settings(shingle_words=5)
-    groups = near_copies.near_copy_groups(spark, docs, settings)
-    return docs.join(groups.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    path = f"{new_work_dir(spark, 'numbered')}/documents"
+    # Written, so that every later read finds the same numbers.
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = near_copies.near_copy_groups(spark, rows.select(F.col("_row").alias("doc_id"), "text"), settings)
+    copies = groups.where("NOT kept").select(F.col("doc_id").alias("_row"))
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

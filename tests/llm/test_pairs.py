@@ -64,6 +64,15 @@ def test_near_copies_of_odd_tables(spark):
         [(7, 3), (7, 3), (None, None), (3, 3), (9, 9)], key=str)
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    import corpus_pipeline
+    a, b, c = ("a b c d e f g", "h i j k l m n", "o p q r s t u")
+    rows = [(1, a), (1, a), (2, a), (None, b), (None, b), (5, c), (5, "v w x y z 1 2"), (4, c), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted(str(r.text) for r in kept) == sorted(str(t) for t in {t for _, t in rows})
+
+
 def test_linked_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     base = rng.standard_normal((20, 16))
