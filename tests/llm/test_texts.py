@@ -155,6 +155,16 @@ def test_languages(spark):
     assert set(found[2].lang_mix) == {"aa", "bb"} and found[3].lang_score == 0
 
 
+def test_all_languages_of_a_text_are_found(spark):
+    parts = {f"l{k}": [a + v + a for v in "aeiou"] for k, a in enumerate("bdfgkmp")}
+    rng = random.Random(3)
+    rows = [(" ".join(rng.choices(words, k=30)), lang) for lang, words in parts.items() for _ in range(10)]
+    model = language_mix.learn(spark.createDataFrame(rows, "text string, lang string"))
+    mix = language_mix.mixtures(pa.array([" ".join(w for words in list(parts.values())[:6] for w in words * 10),
+                                          " ".join(parts["l2"] * 10)]), model)
+    assert np.allclose(mix[0], [1 / 6] * 6 + [0], atol=0.02) and np.flatnonzero(mix[1]).tolist() == [2]
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(6)
     words = [a + b for a in "bcdfgklm" for b in ("ano", "eri", "ulo", "ita")]

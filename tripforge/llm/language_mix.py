@@ -35,7 +35,6 @@ class Model:
 @dataclass(frozen=True)
 class Settings:
     rounds: int = 8              # of expectation-maximisation
-    most_languages: int = 4      # largest set considered
     penalty: float = 2.0         # log-likelihood per language and log(words)
 
 
@@ -118,7 +117,10 @@ def mixtures(text: pa.Array, model: Model, s: Settings | None = None) -> np.ndar
     shares, _ = _mixture(likely, ends, even, s.rounds)
     order = np.argsort(-shares, axis=1, kind="stable")
     best, best_score = None, None
-    for size in range(1, min(s.most_languages, len(model.languages)) + 1):
+    for size in range(1, len(model.languages) + 1):
+        # No likelihood exceeds one, so past this penalty no text can improve.
+        if best is not None and (best_score >= -s.penalty * size * np.log(np.diff(ends) + 1)).all():
+            break
         chosen = np.zeros_like(shares)
         np.put_along_axis(chosen, order[:, :size], np.take_along_axis(shares, order[:, :size], 1) + 1e-6, 1)
         chosen /= chosen.sum(axis=1, keepdims=True)
