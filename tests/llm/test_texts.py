@@ -195,7 +195,8 @@ def test_toxicity_is_learned_from_long_texts(spark):
         for at in rng.sample(range(2500), 3 if k % 2 else 0):
             text[at] = "zonk"
         rows.append((k, " ".join(text), k % 2))
-    model = toxic_spans.fit_on(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    table = spark.createDataFrame([*rows, (3, None, 1), (None, "zonk", 0)], "doc_id long, text string, toxic int")
+    model = toxic_spans.fit_on(table.drop("toxic"), table.drop("text"))
     assert min(len(text) for _, text, _ in rows) > 8000
     scores, _ = toxic_spans.score_texts(pa.array([t for _, t, _ in rows] + ["bano zonk", "bano " * 20]), model)
     assert (scores >= 0.5).tolist() == [k % 2 == 1 for k in range(60)] + [True, False]
@@ -204,7 +205,7 @@ def test_toxicity_is_learned_from_long_texts(spark):
 @pytest.mark.parametrize("labels", [[], [None, None], [0, 0], [1, 1]])
 def test_no_text_is_toxic_without_labels_of_both_kinds(spark, labels):
     rows = spark.createDataFrame([(k, "a b c", x) for k, x in enumerate(labels)], "doc_id long, text string, toxic int")
-    scores, spans = toxic_spans.score_texts(pa.array(["word " * 5000, "a b c", "", None]), toxic_spans.fit_on(rows))
+    scores, spans = toxic_spans.score_texts(pa.array(["word " * 5000, "a b c", "", None]), toxic_spans.fit_on(rows, rows))
     assert len(set(scores)) == 1 and scores[0] < 0.5 and not any(spans)
 
 

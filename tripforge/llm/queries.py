@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tripforge.llm import (
     benchmark_leaks,
     language_mix,
+    learned_partitions,
     near_copies,
     packing,
     pseudonyms,
@@ -43,7 +44,7 @@ def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document; every fifth is held out of the training."""
     documents = _table(spark, sf_dir, "documents")
     labels = _table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    model = toxic_spans.fit_on(documents.select("doc_id", "text").where(_fold(5) != 0).join(labels, "doc_id"))
+    model = toxic_spans.fit_on(documents.where(_fold(5) != 0), labels)
     return (toxic_spans.tag_documents(documents.select("doc_id", "text"), model)
             .select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted", "toxic_spans"))
 
@@ -102,6 +103,11 @@ def linked_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return vector_links.link_vectors(spark, _table(spark, sf_dir, "embeddings"))
 
 
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest others of every twentieth embedding."""
+    return learned_partitions.nearest_vectors(spark, _table(spark, sf_dir, "embeddings"), "vec_id % 20 = 0")
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Language of every document; every third is held out of the training."""
     documents = _table(spark, sf_dir, "documents")

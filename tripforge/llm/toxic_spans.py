@@ -238,28 +238,38 @@ def score_texts(text: pa.Array, model: Model) -> tuple[np.ndarray, list[list[dic
     return scores, spans
 
 
-def fit_on(labelled: DataFrame, settings: Settings | None = None) -> Model:
-    """Fit on at most ``settings.sample`` rows of ``doc_id``, ``text``, ``toxic``.
-
-    Rows are chosen by a hash of doc_id, half from each label, so a rare label
-    is represented; together they have at most ``settings.sample_chars``
-    characters, or one text of each label if that is longer. Null labels and
-    null texts are left out; no usable row gives a model that scores every
+def fit_on(documents: DataFrame, labels: DataFrame, settings: Settings | None = None) -> Model:
+    """Fit on at most ``settings.sample`` of the documents that have a label.
+
+    ``documents`` needs ``doc_id`` and ``text``, ``labels`` needs ``doc_id`` and
+    ``toxic``. The sample is chosen by a hash of doc_id, half from each label, so
+    a rare label is represented; together its texts have at most
+    ``settings.sample_chars`` characters, or one text of each label if that is
+    longer. Only ids and text lengths are joined and sorted; the texts of the
+    sample are fetched by its ids. Null doc_ids, labels and texts are left out, of
+    repeated doc_ids one row counts; no usable row gives a model that scores every
     document the same, below one half.
     """
     s = settings or Settings()
-    usable = labelled.where("toxic IS NOT NULL AND text IS NOT NULL").select(
-        "text", (F.col("toxic") > 0).cast("int").alias("toxic"), F.xxhash64("doc_id").alias("h"))
-    texts, labels = [], []
+    marked = (labels.where("toxic IS NOT NULL").groupBy("doc_id")
+              .agg(F.max((F.col("toxic") > 0).cast("int")).alias("label")))
+    sizes = (documents.where("text IS NOT NULL").select("doc_id", F.length("text").alias("n"))
+             .join(marked, "doc_id").groupBy("doc_id", "label").agg(F.max("n").alias("n"))
+             .withColumn("h", F.xxhash64("doc_id")))
+    chosen = {}
     for label in (0, 1):
-        of_label = usable.where(F.col("toxic") == label)
-        sizes = of_label.select("h", F.length("text").alias("n")).orderBy("h", "n").limit(s.sample // 2).collect()
-        total = np.cumsum([r["n"] for r in sizes])
-        rows = max(1, int(np.searchsorted(total, s.sample_chars // 2, side="right")))
-        found = of_label.orderBy("h", F.length("text"), "text").limit(rows).collect() if sizes else []
-        texts += [r["text"] for r in found]
-        labels += [label] * len(found)
-    return fit(texts, labels, s)
+        rows = sizes.where(F.col("label") == label).orderBy("h", "doc_id").limit(s.sample // 2).collect()
+        total = np.cumsum([r["n"] for r in rows])
+        fitting = max(1, int(np.searchsorted(total, s.sample_chars // 2, side="right")))
+        chosen |= {r["doc_id"]: label for r in rows[:fitting]}
+    if not chosen:
+        return NO_EVIDENCE
+    ids = documents.sparkSession.createDataFrame([(i,) for i in chosen], documents.select("doc_id").schema)
+    texts: dict = {}
+    for row in documents.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(ids), "doc_id").collect():
+        texts[row["doc_id"]] = max(row["text"], texts.get(row["doc_id"], ""), key=lambda t: (len(t), t))
+    order = [i for i in chosen if i in texts]
+    return fit([texts[i] for i in order], [chosen[i] for i in order], s)
 
 
 def tag_documents(documents: DataFrame, model: Model) -> DataFrame:
