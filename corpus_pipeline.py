@@ -18,7 +18,7 @@ from tripforge.workspace import new_work_dir
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the toxicity model does not reject."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    model = toxic_spans.fit_on(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxic_spans.fit_on(docs, labels)
     return toxic_spans.tag_documents(docs, model).where("predicted = 0").select(docs.columns)
 
 
