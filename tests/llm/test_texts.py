@@ -241,3 +241,31 @@ def test_pipeline_keeps_clean_documents(spark, tables_small, tokenizer_dir):
     kept = packed.select("doc_id").distinct().count()
     total = spark.read.parquet(f"{tables_small}/documents.parquet").count()
     assert 0.6 * total < kept < total
+
+
+def test_pipeline_stages_judge_rows_and_keep_all_columns(spark, tmp_path):
+    """Repeated and missing ids, and columns named like those of the operators; all texts are made up."""
+    import corpus_pipeline
+    item = " ".join(f"item{k}" for k in range(40))
+    clean = [" ".join(f"w{k}x{j}" for j in range(30)) for k in range(6)]
+    key = "password = hunter2hunter2"
+    texts = [clean[0], f"{clean[1]} {item}", clean[2], clean[2], f"{clean[3]} {key}", None, ""]
+    ids = [1, 1, None, 4, None, None, 7]
+    names = ["score", "predicted", "toxic_spans", "secrets", "_row", "others", "kept", "a.b"]
+    docs = spark.createDataFrame([(i, t, *[f"{n}{k}" for n in names]) for k, (i, t) in enumerate(zip(ids, texts, strict=True))],
+                                 "doc_id long, text string, " + ", ".join(f"`{n}` string" for n in names))
+    spark.createDataFrame([(1, 0), (4, 1)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(5, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = {"toxicity": [0, 1, 2, 3, 4, 5, 6], "near_copies": [0, 1, 2, 4, 5, 6], "benchmark_leaks": [0, 2, 4, 5, 6],
+            "secrets": [0, 2, 4, 5, 6]}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
+        result = spark.read.parquet(f"{tmp_path}/{name}")
+        assert result.columns == docs.columns
+        rows = {int(r.score[5:]): r for r in result.collect()}
+        assert [k if k != 3 or name != "near_copies" else 2 for k in sorted(rows)] == kept[name]
+        assert all(r[n] == f"{n}{k}" for k, r in rows.items() for n in names)
+        docs = result
+        empty = stage(spark, docs.limit(0), str(tmp_path))
+        assert empty.count() == 0 and empty.columns == docs.columns
+    assert rows[4].text == f"{clean[3]} [SECRET]" and rows[5].text is None and rows[6].text == ""

@@ -275,7 +275,20 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = 0
     return found
 
 
-def without_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """The documents that hold no benchmark item, unchanged."""
-    leaky = find_leaks(documents, benchmark, similarity).select("doc_id").distinct()
-    return documents.join(leaky, "doc_id", "left_anti").select(documents.columns)
+def without_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = 0.8,
+                  block_items: int = 20_000) -> DataFrame:
+    """The rows of ``documents`` whose text holds no benchmark item, unchanged.
+
+    Each row is judged by its own text, whatever its id is; null and empty texts stay.
+    """
+    items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text")
+    for block in _benchmarks(items, similarity, block_items):
+        def clean(batches: Iterator[pa.RecordBatch], block: Benchmark = block) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in text_slices(batch):
+                    kept = np.ones(part.num_rows, bool)
+                    kept[[t for t, _ in block.leaks(*word_hashes(part.column("text")))]] = False
+                    yield part.filter(pa.array(kept))
+
+        documents = documents.mapInArrow(clean, documents.schema)
+    return documents

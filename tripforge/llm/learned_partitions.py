@@ -12,6 +12,7 @@ share of the neighbours of sampled vectors that the network was not trained on.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -62,11 +63,11 @@ def _layer(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
 def _neighbours(vectors: np.ndarray, among: np.ndarray, count: int) -> np.ndarray:
     """Places of the rows ``among`` with the largest inner products, without the vector itself."""
     out = []
-    for a in range(0, len(vectors), 512):
-        scores = vectors[a:a + 512] @ among.T
+    for a in range(0, len(vectors), 256):
+        scores = -vectors[a:a + 256] @ among.T
         if vectors is among:
-            scores[np.arange(len(scores)), a + np.arange(len(scores))] = -np.inf
-        out.append(np.argpartition(-scores, count - 1, axis=1)[:, :count])
+            scores[np.arange(len(scores)), a + np.arange(len(scores))] = np.inf
+        out.append(np.argpartition(scores, count - 1, axis=1)[:, :count])
     return np.concatenate(out)
 
 
@@ -214,8 +215,15 @@ def nearest_vectors(spark: SparkSession, embeddings: DataFrame, is_query: str, c
     distinct = found.where("copy = 1")
     total = distinct.count()
     share = int(min(1.0, s.sample / total) * (1 << 30))
-    sample = distinct.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share).orderBy("id").select("vector").toArrow()
-    router = learn(matrix(sample.column("vector")), total, s)
+    sample = distinct.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share).select("id", "vector")
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vectors = pa.Table.from_batches(batches, pa.schema([("id", pa.int64()), ("vector", pa.list_(pa.float64()))]))
+        router = learn(matrix(vectors.sort_by("id").column("vector")), total, s)
+        yield pa.RecordBatch.from_pydict({"router": [pickle.dumps(router)]})
+
+    # The sample is bounded, so one task can learn from it.
+    router = pickle.loads(sample.repartition(1).mapInArrow(fit, "router binary").first()["router"])
 
     def placed(table: DataFrame, visits: int) -> DataFrame:
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
