@@ -15,11 +15,21 @@ from tripforge.llm.packing import pack_documents
 from tripforge.workspace import new_work_dir
 
 
+def _beside_text(docs: DataFrame) -> DataFrame:
+    """``text`` and the other columns as one, so that no name clashes with an operator's own."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    return docs.select("text", F.struct(F.lit(True), *others).alias("others"))
+
+
+def _restored(nested: DataFrame, columns: list[str]) -> DataFrame:
+    return nested.select([F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the toxicity model does not reject."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
     model = toxic_spans.fit_on(docs, labels)
-    return toxic_spans.tag_documents(docs, model).where("predicted = 0").select(docs.columns)
+    return _restored(toxic_spans.tag_documents(_beside_text(docs), model).where("predicted = 0"), docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,21 +37,21 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     settings = near_copies.Settings(shingle_words=5)
     path = f"{new_work_dir(spark, 'numbered')}/documents"
     # Written, so that every later read finds the same numbers.
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    _beside_text(docs).withColumn("doc_id", F.monotonically_increasing_id()).write.parquet(path)
     rows = spark.read.parquet(path)
-    groups = near_copies.near_copy_groups(spark, rows.select(F.col("_row").alias("doc_id"), "text"), settings)
-    copies = groups.where("NOT kept").select(F.col("doc_id").alias("_row"))
-    return rows.join(copies, "_row", "left_anti").select(docs.columns)
+    copies = near_copies.near_copy_groups(spark, rows.select("doc_id", "text"), settings).where("NOT kept")
+    return _restored(rows.join(copies, "doc_id", "left_anti"), docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that hold no benchmark item."""
-    return benchmark_leaks.without_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return _restored(benchmark_leaks.without_leaks(_beside_text(docs), benchmark), docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep all documents, with credentials masked and lengths brought up to date."""
-    masked = secret_scan.mask_secrets(docs)
+    masked = _restored(secret_scan.mask_secrets(_beside_text(docs)), docs.columns)
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return masked
