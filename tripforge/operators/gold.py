@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tripforge.functions.calendar import (date_of, day_of_week, holiday_flag, month_of,
                                           year_of)
-from tripforge.functions.missing import mean_skip_missing, sum_skip_missing
+from tripforge.functions.missing import (count_present, exact_sum_sql, mean_skip_missing,
+                                         oversized_sum_sql, sum_skip_missing)
 from tripforge.schemas import SILVER_FILE, SOURCE_ROW
 
 # Rows per numbering bucket: positions are ranked inside buckets of at most
@@ -47,6 +48,49 @@ def monthly_fact(trips: DataFrame, by: Sequence[str] = (), exact: bool = True) -
     return out
 
 
+# Columns of the monthly fact and the trip columns they sum up.
+_MONTHLY_SUMS = {"total_revenue": "total_amount", "total_fare": "fare_amount", "total_tips": "tip_amount",
+                 "total_tolls": "tolls_amount", "total_congestion_surcharge": "congestion_surcharge",
+                 "total_airport_fee": "Airport_fee"}
+_MONTHLY_MEANS = {"avg_trip_distance": "trip_distance", "avg_fare_per_trip": "fare_amount"}
+
+
+def monthly_totals(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Totals from which :func:`combined_monthly_fact` gives the monthly fact.
+
+    Totals of different trips can be stored and added later: per pickup year and month
+    they hold exact sums, sums of amounts too large for those, and counts.
+    """
+    ts = "tpep_pickup_datetime"
+    keyed = trips.where(F.col(ts).isNotNull()).withColumns({"year": year_of(ts), "month": month_of(ts)})
+    totals = [F.count("VendorID").alias("total_trips")]
+    for name in dict.fromkeys([*_MONTHLY_SUMS.values(), *_MONTHLY_MEANS.values()]):
+        totals += [F.expr(exact_sum_sql(name)).alias(f"{name}_exact"), F.expr(oversized_sum_sql(name)).alias(f"{name}_rest"),
+                   count_present(name).alias(f"{name}_count")]
+    return keyed.groupBy(*by, "year", "month").agg(*totals)
+
+
+def combined_monthly_fact(totals: DataFrame) -> DataFrame:
+    """The monthly fact over all trips that ``totals`` were taken of."""
+    def total(name: str):
+        return F.sum(f"{name}_exact").cast("double") + F.sum(f"{name}_rest")
+
+    def mean(name: str):
+        return F.when(F.sum(f"{name}_count") > 0, total(name) / F.sum(f"{name}_count"))
+
+    return totals.groupBy("year", "month").agg(
+        F.sum("total_trips").alias("total_trips"), *[total(c).alias(n) for n, c in _MONTHLY_SUMS.items()],
+        *[mean(c).alias(n) for n, c in _MONTHLY_MEANS.items()])
+
+
+def zone_demand(trips: DataFrame) -> DataFrame:
+    """Trips and revenue per pickup hour (wall-clock) and pickup zone."""
+    ts = F.col("tpep_pickup_datetime")
+    hour = date_of(ts).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(ts))
+    return trips.groupBy(hour.alias("hour_start"), "PULocationID").agg(
+        F.count(F.lit(1)).alias("trips"), sum_skip_missing("total_amount").alias("revenue"))
+
+
 def pickup_location_fact(trips: DataFrame, by: Sequence[str] = (),
                          exact: bool = True) -> DataFrame:
     """LocationAggregatedFact: five measures per pickup zone (NULL zones left out)."""
@@ -137,6 +181,27 @@ def number_rows(trips: DataFrame, file_col: str = SILVER_FILE, row_col: str = SO
             .drop("_bucket", "_rank", "_offset"))
 
 
+def _places_before(trips: DataFrame, file_col: str, row_col: str, bucket_rows: int,
+                   restart_per_file: bool) -> DataFrame:
+    """Which rows of a file exist, 64 to a number, and how many come before them.
+
+    ``_word`` counts the 64s of a file, ``_bits`` has a bit for each row that exists and
+    ``_before`` is the number of existing rows before the first of them.
+    """
+    row = F.col(row_col)
+    words = trips.groupBy(file_col, F.floor(row / 64).alias("_word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, CAST(pmod(`{row_col}`, 64) AS INT))")).alias("_bits"))
+    words = words.withColumns({"_n": F.bit_count("_bits"), "_bucket": F.floor(F.col("_word") * 64 / bucket_rows)})
+    counts = words.groupBy(file_col, "_bucket").agg(F.sum("_n").alias("_n"))
+    earlier = Window.orderBy(file_col, "_bucket") if not restart_per_file else (
+        Window.partitionBy(file_col).orderBy("_bucket"))
+    offsets = counts.select(file_col, "_bucket", F.coalesce(
+        F.sum("_n").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(file_col, "_bucket").orderBy("_word").rowsBetween(Window.unboundedPreceding, -1)
+    return words.withColumn("_inside", F.coalesce(F.sum("_n").over(within), F.lit(0))).join(
+        offsets, [file_col, "_bucket"]).select(file_col, "_word", "_bits", (F.col("_offset") + F.col("_inside")).alias("_before"))
+
+
 def location_dimension(trips: DataFrame, file_col: str = SILVER_FILE,
                        row_col: str = SOURCE_ROW, restart_per_file: bool = False,
                        by: Sequence[str] = (),
@@ -144,19 +209,18 @@ def location_dimension(trips: DataFrame, file_col: str = SILVER_FILE,
     """LocationDimension: one row per route with the position of its first trip.
 
     Rows are numbered in (file, row) order; a route's id is the number of its
-    first row, so ids are unique with gaps. The smallest rank per route and
-    bucket is taken before the offsets are joined, so the join only sees one
-    row per (route, file, bucket).
+    first row, so ids are unique with gaps. No trip is moved or sorted for that:
+    each file gives its first row per route and one number for every 64 rows that
+    tells which of them exist, and the ids are counted from these.
     """
     route = [*by, "PULocationID", "DOLocationID"]
-    ranked = _ranked(trips.select(*dict.fromkeys([*by, file_col, row_col,
-                                                  "PULocationID", "DOLocationID"])),
-                     file_col, row_col, bucket_rows)
-    firsts = (ranked.groupBy(*dict.fromkeys([*route, file_col, "_bucket"]))
-              .agg(F.min("_rank").alias("_rank")))
-    offsets = _bucket_offsets(trips, file_col, row_col, bucket_rows, restart_per_file)
-    ids = (firsts.join(offsets, [file_col, "_bucket"])
-           .groupBy(*route).agg(F.min(F.col("_offset") + F.col("_rank")).alias("location_id")))
+    firsts = (trips.groupBy(*dict.fromkeys([*route, file_col])).agg(F.min(row_col).alias("_row"))
+              .withColumn("_word", F.floor(F.col("_row") / 64)))
+    places = _places_before(trips, file_col, row_col, bucket_rows, restart_per_file)
+    # The route's own row counts, and those below it among the 64.
+    upto = F.expr("bit_count(_bits & shiftrightunsigned(-1L, CAST(63 - pmod(_row, 64) AS INT)))")
+    ids = (firsts.join(places, [file_col, "_word"])
+           .groupBy(*route).agg(F.min(F.col("_before") + upto).alias("location_id")))
     return ids.select(*by, F.col("location_id").cast("bigint"), "PULocationID", "DOLocationID")
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripforge.operators.cleaning import drop_any_null, trip_columns_of
-from tripforge.schemas import GOLD_INPUT_COLUMNS, SOURCE_FILE, SOURCE_ROW
-from tripforge.sources.trips import conform_trips, failed_conversions
+from tripforge.schemas import GOLD_INPUT_COLUMNS, SOURCE_FILE, SOURCE_ROW, TRIP_COLUMNS
+from tripforge.sources.trips import conform_trips, failed_conversions, nanoseconds_as_time
 
 LISTING_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
@@ -33,10 +33,9 @@ FILE_CHECK_SCHEMA = T.StructType([
 ])
 
 
-def _fs(root: str):
-    """(pyarrow filesystem, path inside it) for a lake root URI or local path."""
+def _uri(root: str) -> str:
+    """A lake root as a URI that pyarrow understands."""
     import os
-    from pyarrow import fs as pafs
     if root.startswith("file:") and not root.startswith("file://"):
         root = root[len("file:"):]
     uri = root if "://" in root else "file://" + os.path.abspath(root)
@@ -44,7 +43,55 @@ def _fs(root: str):
     for alias in ("s3a://", "s3n://"):
         if uri.startswith(alias):
             uri = "s3://" + uri[len(alias):]
-    return pafs.FileSystem.from_uri(uri)
+    return uri
+
+
+def _fs(root: str):
+    """(pyarrow filesystem, path inside it) for a lake root URI or local path."""
+    from pyarrow import fs as pafs
+    return pafs.FileSystem.from_uri(_uri(root))
+
+
+def replace_objects(files: DataFrame, source_root: str, lake_root: str) -> DataFrame:
+    """Copy each listed key (``path``) from one root to the other where the bytes differ.
+
+    Returns ``path`` and ``replaced`` per key. The copies run on the executors; each is
+    written beside its key and renamed into place, so a key never holds a part of one.
+    """
+    def replace(batches):
+        import uuid
+        import pandas as pd
+        from pyarrow import fs as pafs
+
+        def same(a, b):
+            while True:
+                one, other = a.read(8 << 20), b.read(8 << 20)
+                if one != other or not one:
+                    return one == other
+
+        (source, source_base), (target, base) = (pafs.FileSystem.from_uri(u) for u in (source_uri, target_uri))
+        for batch in batches:
+            out = []
+            for key in batch["path"]:
+                origin, final = f"{source_base.rstrip('/')}/{key}", f"{base.rstrip('/')}/{key}"
+                held = target.get_file_info(final)
+                if held.type == pafs.FileType.File and held.size == source.get_file_info(origin).size:
+                    with source.open_input_stream(origin) as a, target.open_input_stream(final) as b:
+                        if same(a, b):
+                            out.append((key, False))
+                            continue
+                folder, name = final.rsplit("/", 1)
+                target.create_dir(folder, recursive=True)
+                temp = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
+                pafs.copy_files(origin, temp, source_filesystem=source, destination_filesystem=target)
+                target.move(temp, final)
+                out.append((key, True))
+            yield pd.DataFrame(out, columns=["path", "replaced"])
+
+    source_uri, target_uri = _uri(source_root), _uri(lake_root)
+    paths = files.select("path").distinct()
+    n = max(1, min(paths.sparkSession.sparkContext.defaultParallelism * 2, 1000))
+    return paths.repartition(n, "path").mapInPandas(replace, "path string, replaced boolean")
 
 
 def list_store(spark: SparkSession, lake_root: str, store: str) -> DataFrame:
@@ -70,19 +117,12 @@ def list_store(spark: SparkSession, lake_root: str, store: str) -> DataFrame:
 def _check_files(lake_root: str, required: list[str], read_data: bool = False):
     """Executor-side file check. Self-contained (standard library, pandas
     and pyarrow only) so executors need nothing but those installed."""
+    uri = _uri(lake_root)
+
     def check(batches):
-        import os
         import pandas as pd
         import pyarrow.parquet as pq
         from pyarrow import fs as pafs
-        root = lake_root
-        if root.startswith("file:") and not root.startswith("file://"):
-            root = root[len("file:"):]
-        uri = root if "://" in root else "file://" + os.path.abspath(root)
-        # Spark's s3a:// and s3n:// name the same objects as pyarrow's s3://.
-        for alias in ("s3a://", "s3n://"):
-            if uri.startswith(alias):
-                uri = "s3://" + uri[len(alias):]
         filesystem, base = pafs.FileSystem.from_uri(uri)
         base = base.rstrip("/")
         need = {c.lower() for c in required}
@@ -104,9 +144,6 @@ def _check_files(lake_root: str, required: list[str], read_data: bool = False):
                 except Exception as exc:
                     out.append((key, "unreadable", None, f"{type(exc).__name__}: {exc}", None))
                     continue
-                if any(t.startswith("timestamp[ns") for t in types):
-                    out.append((key, "unreadable", names, "nanosecond timestamps are not supported", types))
-                    continue
                 missing = sorted(need - {n.lower() for n in names})
                 if missing:
                     out.append((key, "missing_columns", names,
@@ -121,7 +158,7 @@ def isolate_bad_files(files: DataFrame, lake_root: str,
                       required: list[str] = GOLD_INPUT_COLUMNS,
                       read_data: bool = False) -> DataFrame:
     """Check every listed file before reading it: 'empty' (zero bytes),
-    'unreadable' (not Parquet, or nanosecond timestamps), 'missing_columns' (lacks a required column,
+    'unreadable' (not Parquet), 'missing_columns' (lacks a required column,
     names compared ignoring case) or 'ok', with the file's column names and types.
 
     The checks read only Parquet footers, or all data with ``read_data``, which
@@ -134,31 +171,66 @@ def isolate_bad_files(files: DataFrame, lake_root: str,
         _check_files(lake_root, required, read_data), FILE_CHECK_SCHEMA)
 
 
-def _files_by_layout(checks: DataFrame) -> list[list[str]]:
-    """Keys of the 'ok' files, one list per file layout (column names and types).
+def _files_by_layout(checks: DataFrame) -> list[tuple[list[str], list[str]]]:
+    """Keys of the 'ok' files, one list per file layout (column names and types), each
+    with the layout's columns of nanosecond times.
 
     The layouts and their keys are file metadata, small enough to plan with.
     """
     groups: dict[tuple, list[str]] = {}
     for row in checks.where(F.col("status") == "ok").select(
             "path", "file_columns", "file_types").collect():
-        groups.setdefault((*row.file_columns, *row.file_types), []).append(row.path)
-    return [sorted(keys) for keys in groups.values()]
+        groups.setdefault(tuple(zip(row.file_columns, row.file_types, strict=True)), []).append(row.path)
+    return [(sorted(keys), [name for name, kind in layout if kind.startswith("timestamp[ns")])
+            for layout, keys in groups.items()]
+
+
+def _file_key(layer: str) -> Column:
+    """Key of the file that a scanned row comes from."""
+    # The path is that of a URI, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.regexp_extract(path, rf".*/({layer}/year=[^/]*/.*)$", 1)
 
 
-def mark_unconvertible_files(spark: SparkSession, lake_root: str, checks: DataFrame,
-                             layer: str = "bronze") -> DataFrame:
+def _read_layout(spark: SparkSession, lake_root: str, keys: list[str], nanoseconds: list[str] = ()) -> DataFrame:
+    """The files' trip columns as stored, with ``source_file`` (the key, taken from the
+    path) and ``source_row`` (0-based position in the file).
+
+    Spark has no nanosecond times: such columns are read as whole numbers and converted.
+    """
+    reader = spark.read.schema(_stored_schema(lake_root, keys[0], nanoseconds)) if nanoseconds else spark.read
+    rows = reader.parquet(*[f"{lake_root.rstrip('/')}/{k}" for k in keys])
+    trips = trip_columns_of(rows)
+    rows = rows.select(*[F.col(f"`{c}`") for c in trips], _file_key(keys[0].split("/", 1)[0]).alias(SOURCE_FILE),
+                       F.col("_metadata.row_index").alias(SOURCE_ROW))
+    return rows.withColumns({name: nanoseconds_as_time(name) for name in nanoseconds if name in trips})
+
+
+def _stored_schema(lake_root: str, key: str, nanoseconds: list[str]) -> T.StructType:
+    """The trip columns of a file, those of nanoseconds as whole numbers."""
+    from pyarrow import parquet as pq
+    from pyspark.sql.pandas.types import from_arrow_type
+    filesystem, base = _fs(lake_root)
+    wanted = {c.lower() for c in TRIP_COLUMNS}
+    return T.StructType([
+        T.StructField(f.name, T.LongType() if f.name in nanoseconds else from_arrow_type(f.type, True))
+        for f in pq.read_schema(f"{base.rstrip('/')}/{key}", filesystem=filesystem) if f.name.lower() in wanted])
+
+
+def mark_unconvertible_files(spark: SparkSession, lake_root: str, checks: DataFrame) -> DataFrame:
     """The checks with status 'unconvertible' for each 'ok' file that holds a
     value its trip column's type cannot take, such as a pickup time that is no
-    time. Only columns stored in another type are read."""
+    time. Only complete rows count, as no others are kept, and only files that store
+    a column in another type are read."""
     found = None
-    for keys in _files_by_layout(checks):
-        raw = spark.read.parquet(*[f"{lake_root.rstrip('/')}/{k}" for k in keys])
+    for keys, nanoseconds in _files_by_layout(checks):
+        raw = _read_layout(spark, lake_root, keys, nanoseconds)
         failing = failed_conversions(raw)
         if not failing:
             continue
         names = F.concat_ws(", ", *[F.when(F.max(c), F.lit(n)) for n, c in failing.items()])
-        bad = raw.groupBy(_file_key(layer).alias("path")).agg(names.alias("columns")).where("columns <> ''")
+        bad = (drop_any_null(raw, trip_columns_of(raw)).groupBy(F.col(SOURCE_FILE).alias("path"))
+               .agg(names.alias("columns")).where("columns <> ''"))
         found = bad if found is None else found.union(bad)
     if found is None:
         return checks
@@ -168,37 +240,29 @@ def mark_unconvertible_files(spark: SparkSession, lake_root: str, checks: DataFr
         "file_columns", F.coalesce(error, "error").alias("error"), "file_types")
 
 
-def _file_key(layer: str) -> Column:
-    """Key of the file that a scanned row comes from."""
-    return F.regexp_extract(F.col("_metadata.file_path"), rf".*/({layer}/year=[^/]*/.*)$", 1)
-
-
-def read_trip_files(spark: SparkSession, lake_root: str, keys: list[str],
-                    layer: str = "bronze", complete_rows_only: bool = False) -> DataFrame:
+def read_trip_files(spark: SparkSession, lake_root: str, keys: list[str], nanoseconds: list[str] = (),
+                    complete_rows_only: bool = False) -> DataFrame:
     """Read trip files of one layout as one DataFrame in the current schema,
     adding ``source_file`` (the key) and ``source_row`` (0-based position in
     the file), both taken from the file metadata of the scan.
 
+    ``nanoseconds`` names the layout's columns of nanosecond times.
     ``complete_rows_only`` keeps rows with none of the file's own trip columns
     missing, tested before the layout is conformed (so a column a layout lacks
     does not empty the file).
     """
-    paths = [f"{lake_root.rstrip('/')}/{k}" for k in keys]
-    raw = spark.read.parquet(*paths)
-    with_lineage = raw.select("*", _file_key(layer).alias(SOURCE_FILE),
-                              F.col("_metadata.row_index").alias(SOURCE_ROW))
+    rows = _read_layout(spark, lake_root, keys, nanoseconds)
     if complete_rows_only:
-        with_lineage = drop_any_null(with_lineage, trip_columns_of(with_lineage))
-    return conform_trips(with_lineage)
+        rows = drop_any_null(rows, trip_columns_of(rows))
+    return conform_trips(rows)
 
 
 def read_checked_trip_files(spark: SparkSession, lake_root: str, checks: DataFrame,
-                            layer: str = "bronze",
                             complete_rows_only: bool = False) -> DataFrame | None:
     """Read the 'ok' files of :func:`isolate_bad_files`, one scan per file
     layout (column names and types), combined by name. None when no file is ok."""
-    frames = [read_trip_files(spark, lake_root, keys, layer, complete_rows_only)
-              for keys in _files_by_layout(checks)]
+    frames = [read_trip_files(spark, lake_root, keys, nanoseconds, complete_rows_only)
+              for keys, nanoseconds in _files_by_layout(checks)]
     if not frames:
         return None
     out = frames[0]

@@ -25,6 +25,12 @@ def _find(df: DataFrame, name: str) -> str | None:
     return None
 
 
+def nanoseconds_as_time(name: str) -> Column:
+    """Wall-clock time, to the microsecond, of a column of nanoseconds since 1970."""
+    return F.expr(f"TIMESTAMP_NTZ'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, "
+                  f"CAST((`{name}` - pmod(`{name}`, 1000)) div 1000 AS DECIMAL(20, 0)) / 1000000)")
+
+
 def _conform(df: DataFrame, name: str, dtype: T.DataType) -> Column:
     src = _find(df, name)
     if src is None:
