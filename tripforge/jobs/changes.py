@@ -24,13 +24,9 @@ RECORD_SCHEMA = ("run long, source_file string, reason string, silver_rows long,
 
 
 def read_record(spark: SparkSession, record_path: str) -> DataFrame:
-    """The record of cleaned files; empty before the first run."""
-    try:
-        return spark.read.schema(RECORD_SCHEMA).parquet(record_path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], RECORD_SCHEMA)
-        raise
+    """The record of cleaned files, which is created empty when it does not exist."""
+    spark.createDataFrame([], RECORD_SCHEMA).write.mode("ignore").parquet(record_path)
+    return spark.read.schema(RECORD_SCHEMA).parquet(record_path)
 
 
 def due_files(spark: SparkSession, lake_root: str, record_path: str, year: int) -> DataFrame:

@@ -134,3 +134,23 @@ def fact_reconciliation(monthly: DataFrame, by_zone: DataFrame,
     scale = F.greatest(F.abs("by_month"), F.abs("by_zone"), F.lit(1.0))
     return joined.select("measure", "by_month", "by_zone", diff.alias("difference"),
                          (F.abs(diff) <= F.lit(rel_tol) * scale).alias("agree"))
+
+
+def compare_rows(expected: DataFrame, actual: DataFrame) -> DataFrame:
+    """One row telling how two tables with the same columns differ.
+
+    ``expected_rows`` and ``actual_rows`` count their rows, ``missing`` those that
+    ``actual`` lacks and ``surplus`` those that it has too many. Rows are equal when all
+    columns are, nulls included; each repetition counts.
+    """
+    columns = expected.columns
+    sides = expected.select(*columns, F.lit(1).alias("_e"), F.lit(0).alias("_a")).union(
+        actual.select(*columns, F.lit(0), F.lit(1)))
+    counts = sides.groupBy(*columns).agg(F.sum("_e").alias("_e"), F.sum("_a").alias("_a"))
+
+    def total(value):
+        return F.coalesce(F.sum(value), F.lit(0)).cast("bigint")
+
+    return counts.agg(total(F.col("_e")).alias("expected_rows"), total(F.col("_a")).alias("actual_rows"),
+                      total(F.greatest(F.col("_e") - F.col("_a"), F.lit(0))).alias("missing"),
+                      total(F.greatest(F.col("_a") - F.col("_e"), F.lit(0))).alias("surplus"))

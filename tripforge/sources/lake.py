@@ -46,7 +46,7 @@ def _uri(root: str) -> str:
     return uri
 
 
-def _fs(root: str):
+def filesystem_of(root: str):
     """(pyarrow filesystem, path inside it) for a lake root URI or local path."""
     from pyarrow import fs as pafs
     return pafs.FileSystem.from_uri(_uri(root))
@@ -101,7 +101,7 @@ def list_store(spark: SparkSession, lake_root: str, store: str) -> DataFrame:
     index does; only paths, sizes and times travel, never file content.
     """
     from pyarrow import fs as pafs
-    filesystem, base = _fs(lake_root)
+    filesystem, base = filesystem_of(lake_root)
     selector = pafs.FileSelector(f"{base.rstrip('/')}/{store}", recursive=True,
                                  allow_not_found=True)
     rows = []
@@ -210,7 +210,7 @@ def _stored_schema(lake_root: str, key: str, nanoseconds: list[str]) -> T.Struct
     """The trip columns of a file, those of nanoseconds as whole numbers."""
     from pyarrow import parquet as pq
     from pyspark.sql.pandas.types import from_arrow_type
-    filesystem, base = _fs(lake_root)
+    filesystem, base = filesystem_of(lake_root)
     wanted = {c.lower() for c in TRIP_COLUMNS}
     return T.StructType([
         T.StructField(f.name, T.LongType() if f.name in nanoseconds else from_arrow_type(f.type, True))
