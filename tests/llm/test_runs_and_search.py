@@ -99,7 +99,7 @@ def test_nearest_vectors_equal_brute_force(spark):
     table += [(980, 1, [0.0] * 8), (970, 1, [1.0] * 5)]
     frame = spark.createDataFrame([(*r, 1) for r in table], "vec_id long, label int, embedding array<double>, rank int")
     # One partition: the search is exact.
-    config = learned_partitions.Settings(block=32)
+    config = learned_partitions.Settings(partitions=1, queries=8, rows=32)
     found = learned_partitions.nearest_vectors(spark, frame, "vec_id % 10 = 0", 7, config).orderBy("query_id", "rank").toPandas()
     known = {i: v for i, _, v in rows}
     assert {q: g["vec_id"].tolist() for q, g in found.groupby("query_id")} == {
@@ -111,8 +111,8 @@ def test_learned_partitions_find_most_neighbours(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((40, 16))
     vectors = centres[rng.integers(0, 40, 3000)] + 0.6 * rng.standard_normal((3000, 16))
-    config = learned_partitions.Settings(partition_rows=150)
-    router = learned_partitions.learn(vectors[:2000], len(vectors), config)
+    config = learned_partitions.Settings(partitions=20)
+    router = learned_partitions.learn(vectors[:2000], config)
     assert router.visits <= 10 and router.second.shape[1] == 20
     frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
     found = learned_partitions.nearest_vectors(spark, frame, "vec_id % 20 = 0", 10, config).toPandas()

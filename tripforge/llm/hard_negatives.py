@@ -118,14 +118,14 @@ def mine_negatives(spark: SparkSession, rows: DataFrame, is_anchor: str, setting
     anchors, table = table.where("anchor").drop("anchor"), table.drop("anchor")
     pair = "anchor_id long, score long, id long"
 
-    found = compare_blocks(anchors, table, s.block, pair, lambda a, b: _find_positives(a, b, s))
+    found = compare_blocks(anchors, table, (s.block, s.block), pair, lambda a, b: _find_positives(a, b, s))
     order = Window.partitionBy("anchor_id").orderBy(F.desc("score"), "id")
     found.withColumn("n", F.row_number().over(order)).where(F.col("n") <= s.positives).write.parquet(f"{work}/positives")
     positives = spark.read.parquet(f"{work}/positives")
 
     scores = positives.groupBy(F.col("anchor_id").alias("id")).agg(F.collect_list("score").alias("positives"))
     windows = anchors.drop("positives").join(scores, "id").select(table.columns)
-    negatives = compare_blocks(windows, table, s.block, pair, lambda a, b: _find_negatives(a, b, s))
+    negatives = compare_blocks(windows, table, (s.block, s.block), pair, lambda a, b: _find_negatives(a, b, s))
 
     pairs = positives.select("anchor_id", "score", F.lit(POSITIVE), "id").union(
         negatives.select("anchor_id", "score", F.lit(NEGATIVE), "id"))

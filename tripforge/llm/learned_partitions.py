@@ -29,12 +29,13 @@ from tripforge.workspace import new_work_dir
 class Settings:
     recall: float = 0.95        # share of the sample's neighbours that a search should find
     sample: int = 16_384        # vectors that the partitions are learned from, about
-    partition_rows: int = 1024  # rows of a partition, where the sample allows as many partitions
-    least_sampled: int = 64     # sampled vectors of a partition
+    partitions: int = 32        # more of them narrow the search where vectors form many groups
+    least_sampled: int = 64     # sampled vectors of a partition; a small table has fewer partitions
     links: int = 10             # neighbours of a vector in the graph
     hidden: int = 128           # units of the network
     epochs: int = 12
-    block: int = 1024           # rows compared with as many queries at once
+    queries: int = 1024         # queries of a partition that are answered together
+    rows: int = 32_768          # rows of a partition that one task ranks for them
 
 
 @dataclass(frozen=True)
@@ -143,9 +144,9 @@ def _train(x: np.ndarray, target: np.ndarray, s: Settings) -> tuple[np.ndarray,
     return weights[0], weights[1]
 
 
-def learn(vectors: np.ndarray, rows: int, s: Settings) -> Router:
-    """Partitions for a table of ``rows`` vectors from a sample of them."""
-    parts = int(max(1, min(-(-rows // s.partition_rows), len(vectors) // s.least_sampled)))
+def learn(vectors: np.ndarray, s: Settings) -> Router:
+    """Partitions for a table from a sample of its vectors."""
+    parts = max(1, min(s.partitions, len(vectors) // s.least_sampled))
     if parts == 1:
         return Router(np.zeros((vectors.shape[1] + 1, 1)), np.zeros((2, 1)), 1)
     held = np.arange(len(vectors)) % 8 == 0
@@ -168,15 +169,17 @@ def _nearest(asking: pa.Table, rows: pa.Table, count: int) -> pa.RecordBatch:
     """The rows with the largest inner products for each query, without its own row."""
     a, b = matrix(asking.column("vector")), matrix(rows.column("vector"))
     ids, own = rows.column("id").to_numpy(), asking.column("id").to_numpy()
+    found = []
     with np.errstate(over="ignore", invalid="ignore"):
-        scores = np.nan_to_num(a @ b.T)
         margin = 1e-12 * np.abs(a).max() * np.abs(b).max() * a.shape[1]
-        query, row = highest(scores, own[:, None] != ids, count, margin)
-        # Summed in one order for all pairs, so that equal vectors have equal scores.
-        exact = np.concatenate([np.nan_to_num((a[query[k:k + 65536]] * b[row[k:k + 65536]]).sum(axis=1))
-                                for k in range(0, max(1, len(query)), 65536)])
-    kept = first(query, row, exact, count)
-    return pa.RecordBatch.from_arrays([pa.array(own[query[kept]]), pa.array(ids[row[kept]]), pa.array(exact[kept])],
+        for k in range(0, len(b), 1024):
+            part = b[k:k + 1024]
+            query, row = highest(np.nan_to_num(a @ part.T), own[:, None] != ids[k:k + 1024], count, margin)
+            # Summed in one order for all pairs, so that equal vectors have equal scores.
+            found.append((query, row + k, np.nan_to_num((a[query] * part[row]).sum(axis=1))))
+    query, row, score = (np.concatenate(c) for c in zip(*found, strict=True))
+    kept = first(query, row, score, count)
+    return pa.RecordBatch.from_arrays([pa.array(own[query[kept]]), pa.array(ids[row[kept]]), pa.array(score[kept])],
                                       names=["query_id", "vec_id", "score"])
 
 
@@ -219,7 +222,7 @@ def nearest_vectors(spark: SparkSession, embeddings: DataFrame, is_query: str, c
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectors = pa.Table.from_batches(batches, pa.schema([("id", pa.int64()), ("vector", pa.list_(pa.float64()))]))
-        router = learn(matrix(vectors.sort_by("id").column("vector")), total, s)
+        router = learn(matrix(vectors.sort_by("id").column("vector")), s)
         yield pa.RecordBatch.from_pydict({"router": [pickle.dumps(router)]})
 
     # The sample is bounded, so one task can learn from it.
@@ -238,7 +241,7 @@ def nearest_vectors(spark: SparkSession, embeddings: DataFrame, is_query: str, c
         return (table.select("id", "vector").mapInArrow(place, "id long, vector array<double>, places array<int>")
                 .select("id", "vector", F.explode("places").alias("place")))
 
-    pairs = compare_blocks(placed(rows.where("asks"), router.visits), placed(found, 1), s.block, result,
+    pairs = compare_blocks(placed(rows.where("asks"), router.visits), placed(found, 1), (s.queries, s.rows), result,
                            lambda a, b: _nearest(a, b, count))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)

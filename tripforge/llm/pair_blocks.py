@@ -32,12 +32,12 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def compare_blocks(asking: DataFrame, rows: DataFrame, size: int, schema: str,
+def compare_blocks(asking: DataFrame, rows: DataFrame, sizes: tuple[int, int], schema: str,
                    compare: Callable[[pa.Table, pa.Table], pa.RecordBatch | None]) -> DataFrame:
     """What ``compare`` finds between the asking rows and the rows of each place.
 
-    Both tables have the same columns, ``id`` and ``place`` among them; blocks have about
-    ``size`` rows. ``compare`` gets a block of asking rows and a block of rows, each in the
+    Both tables have the same columns, ``id`` and ``place`` among them; their blocks have
+    about as many rows as ``sizes`` says. ``compare`` gets a block of asking rows and a block of rows, each in the
     order of ``id``. The number of places must be small enough to broadcast.
     """
     columns = [c for c in rows.columns if c != "place"]
@@ -45,7 +45,7 @@ def compare_blocks(asking: DataFrame, rows: DataFrame, size: int, schema: str,
         rows.select("place", *columns, F.lit(False).alias("asks")))
     blocks = both.groupBy("place").agg(*[
         F.greatest(F.ceil(F.count_if(side) / size), F.lit(1)).cast("int").alias(name)
-        for side, name in ((F.col("asks"), "askings"), (~F.col("asks"), "others"))])
+        for side, size, name in ((F.col("asks"), sizes[0], "askings"), (~F.col("asks"), sizes[1], "others"))])
     own = F.when(F.col("asks"), F.col("askings")).otherwise(F.col("others"))
     against = F.when(F.col("asks"), F.col("others")).otherwise(F.col("askings"))
     dealt = (both.join(F.broadcast(blocks), "place")
