@@ -109,6 +109,32 @@ def test_random_keys_among_ordinary_identifiers(spark):
         assert len(found & set(range(first, first + 40))) >= 38
 
 
+def test_random_keys_of_each_encoding(spark):
+    # Made-up keys, and ordinary strings in the same encodings.
+    rng = random.Random(12)
+    alphabets = ["0123456789ABCDEF", string.ascii_uppercase + "234567", string.ascii_letters + string.digits]
+    keys = ["".join(rng.choices(a, k=64)) for a in alphabets for _ in range(30)]
+    words = "account billing cache device export filter gateway header invoice journal kernel layout".split()
+    plain = ["".join(rng.choices(words, k=5)).upper() for _ in range(60)]
+    plain += [" ".join(rng.choices(words, k=4)).encode().hex().upper() for _ in range(60)]
+    plain += [str(rng.randrange(10**30)) for _ in range(60)]
+    rows = spark.createDataFrame([(i, f"see {t} now") for i, t in enumerate(keys + plain)], "doc_id long, text string")
+    found = {r.doc_id for r in secret_scan.find_secrets(rows).collect() if any(x.kind == "random" for x in r.secrets)}
+    assert not {i for i in found if i >= len(keys)}
+    assert all(len(found & set(range(k, k + 30))) >= 27 for k in (0, 30, 60))
+
+
+def test_pseudonyms_leave_ordinary_numbers_alone(spark):
+    texts = ["the 2019-2020 season", "in 1998, 1999 2001 2002", "pages 1234-1240", "between 10.50-20.75 and 11.25 12.50",
+             "1 000 000 000 people", "1,000,000,000", "scores 21 14 17 20", "12 34 56 78", "3.14159 26535"]
+    rows = spark.createDataFrame([*enumerate(texts)], "doc_id int, text string")
+    assert {r.doc_id: r.text for r in pseudonyms.pseudonymise(rows, "key").collect()} == dict(enumerate(texts))
+    # Made-up numbers; a word before a number says that it is one to call.
+    calls = ["phone: 12 34 56 78", "Tel. 1234-1240", "call 555 0123 now", "(017) 555-7713", "030 1234 5678", "415.555.0123"]
+    rows = spark.createDataFrame([*enumerate(calls)], "doc_id int, text string")
+    assert all(r.n_replaced == 1 for r in pseudonyms.pseudonymise(rows, "key").collect())
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     text = "jo.3@x.org 4111111111111111 +1 (017) 555-7713 129.38.82.176 2024-02-29"
     rows = [(1, text), (2, "again " + text), (3, None), (4, ""), (5, "2023-02-30 999.1.1.1 12345")]

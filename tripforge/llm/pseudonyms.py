@@ -35,8 +35,11 @@ NUMBER = r"(?<![\w])\d{13,19}(?![\w])"
 CARD = r"(?<![\w+])\d{4}[ .-](?:\d{4}[ .-]\d{4}[ .-]\d{4}(?:[ .-]\d{3})?|\d{6}[ .-]\d{4,5})(?!\w)"
 # A group of a phone number is not the beginning of an address or a date.
 GROUP = r"[ .-](?!\d{1,3}(?:\.\d{1,3}){3}|\d{4}-\d{2}-\d{2}(?!\d)|\d{2}[/.]\d{2}[/.]\d{4})"
-PHONE = (r"(?<![\w])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})"
-         rf"(?:{GROUP}\d{{2,4}}){{1,4}}(?![\w])")
+# Without a country code, a phone number has an area code in brackets, begins with zero,
+# is grouped as in North America, or follows a word such as "phone".
+CALLED = r"(?<=(?i:phone|tel|call|fax|mobile|cell|whatsapp)[.:]?\x20{0,2}(?:no\.?|number)?:?\x20{0,2})"
+PHONE = (rf"(?<![\w])(?:(?:\+\d{{1,3}}[ .-]?)?\(\d{{2,4}}\)(?:{GROUP}\d{{2,4}}){{1,4}}|(?<!\d[ .,-])0\d{{1,4}}(?:{GROUP}\d{{2,4}}){{1,4}}"
+         rf"|(?:1[ .-])?[2-9]\d{{2}}[ .-][2-9]\d{{2}}[ .-]\d{{4}}|{CALLED}\d{{2,4}}(?:{GROUP}\d{{2,4}}){{1,4}})(?![\w]|[.,]\d)")
 INTERNATIONAL = rf"(?<![\w+])\+(?:\d{{8,15}}|\d{{1,3}}(?:{GROUP}\d{{2,8}}){{1,4}})(?!\w)"
 PLAIN_PHONE = r"(?<![\w+])(?<!\d[.,])\d{9,12}(?!\w|[.,]\d)"
 # No country code begins with another one, so it is known without a separator too.
@@ -126,7 +129,7 @@ def _renumbered(hit: Column, key: str) -> Column:
         return F.struct(digits.alias("digits"), (
             F.when(hit.rlike(r"^\d{3}-\d{2}-\d{4}$"), "ssn").when(long & is_card(digits), "card")
             .when(coded & is_card(F.left(digits, F.lit(16))), "coded")
-            .when(long & (hit.rlike(r"^\d+$") | (n >= 16)), "account").when(n.between(8, 15), "phone")).alias("kind"))
+            .when(long & (hit.rlike(r"^\d+$") | (n >= 16)), "account").when(n.between(7, 15), "phone")).alias("kind"))
 
     def changed(q: Column) -> Column:
         digits, coded, card = q["digits"], q["kind"] == "coded", q["kind"].isin("card", "coded")

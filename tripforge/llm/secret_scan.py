@@ -1,16 +1,17 @@
 """Credentials in texts, by known shapes and by a battery of randomness tests.
 
 Known shapes are assigned passwords and tokens, access key ids and long hex runs.
-Beyond them, any long run of key characters is examined as a possible key. Three
-statistics tell random strings from ordinary ones such as identifiers and paths:
+Beyond them, any long run of key characters is examined as a possible key. Its
+encoding (hexadecimal, base 32 or base 64) is inferred from its characters, and three
+tests compare it with random and ordinary strings of that encoding:
 
-* uniformity: how evenly the characters are used,
-* runs: how often letters, capitals and digits take turns,
-* neighbours: how few pairs of characters are common in words or in sequence.
+* chi-squared: how evenly the encoding's alphabet is used,
+* runs: how often small letters, capitals and digits take turns,
+* serial correlation: how often vowels and consonants follow each other, as in words.
 
-Their weighted sum is one statistic, whose p-value says how often an ordinary
-string reaches it. Within each range of lengths the Benjamini-Hochberg rule bounds
-the share of ordinary strings among those reported.
+Together with the length they give one p-value: how often an ordinary string of the
+encoding looks as random. Within each range of lengths the Benjamini-Hochberg rule
+bounds the share of ordinary strings among those reported.
 
 Everything is built from Spark column expressions, row by row; only the
 histogram of p-values is gathered.
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,19 +37,35 @@ ASSIGNED = 6
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}={0,2}"
 RANDOM = "random"
 
-# Pairs of letters that are common in words or follow each other in the alphabet.
-WORD_PAIRS = ("a[bcdglmnprst]|b[acilu]|c[adehiklmort]|d[aeio]|e[acdfglmnpqrstvxy]|f[egilo]|g[ehiln]|h[aei]|"
-              "i[abcdefgjlmnoprstz]|j[k]|k[el]|l[aeilmostu]|m[aeilnop]|n[acdefgiostuv]|o[cdlmnprstuw]|"
-              "p[aeilopqrty]|q[ru]|r[aceimorsty]|s[acehiklopstu]|t[acehiloprstuy]|u[elmnprstv]|v[aeimw]|"
-              "w[ix]|x[ty]|y[pz]|z[e]")
-NEIGHBOURS = f"(?=(?:{WORD_PAIRS}|{WORD_PAIRS.upper()}|01|12|23|34|45|56|67|78|89|90))"
 RUNS, SEPARATORS = "[A-Z]?[a-z]+|[A-Z]+|[0-9]+", "[^A-Za-z0-9]+"
+_VOWEL, _CONSONANT = "[aeiouyAEIOUY]", "[b-df-hj-np-tv-xzB-DF-HJ-NP-TV-XZ]"
+ALTERNATIONS = f"(?={_VOWEL}{_CONSONANT}|{_CONSONANT}{_VOWEL})"
 
-# Weights that best tell random keys from 50,000 identifiers and paths of source
-# code. Of as many others, a share of 10 ** -((COMMON + DECAY * sum) / 10) or less
-# reaches a given sum.
-UNEVEN, RUN, NEIGHBOUR, LENGTH = -2.14, 0.74, -0.99, 0.28
-COMMON, DECAY = 17, 4
+
+@dataclass(frozen=True)
+class Encoding:
+    """How the tests tell random strings of an encoding from ordinary ones.
+
+    The weights give -10 log10 of the share of ordinary strings that look as random.
+    They were fitted to random strings and, for base 64, 50,000 identifiers and paths
+    of source code; for base 32, these in capitals; for hexadecimal, text and numbers
+    written in it.
+    """
+    symbols: str
+    size: int
+    constant: float
+    chi_squared: float
+    runs: float
+    alternations: float
+    length: float
+
+
+# The first that fits is taken; strings of digits are numbers, not keys.
+ENCODINGS = (
+    Encoding("^([0-9a-f]+|[0-9A-F]+)$", 16, 35.9, -0.81, 0.77, 2.10, 0.06),
+    Encoding("^[A-Z2-7]+$", 32, 29.6, -0.41, 18.5, -4.5, 1.66),
+    Encoding("", 64, 52.9, -0.294, 3.18, -0.71, -0.69),
+)
 
 _SPAN = "array<struct<start:int,rank:int,end:int,kind:string>>"
 _CANDIDATE = "array<struct<start:int,end:int,band:int,level:int>>"
@@ -96,15 +114,24 @@ def _known(text: Column) -> Column:
 def _level(key: Column) -> Column:
     """Evidence that a string is random rather than ordinary, as -10 log10 of its p-value."""
 
-    def combined(s: Column) -> Column:
+    def tested(s: Column) -> Column:
         n = F.length(s)
         squares = F.aggregate(F.array_distinct(F.split(s, "")), F.lit(0.0), lambda t, c: t + F.pow(
             n - F.length(F.replace(s, c, F.lit(""))), F.lit(2.0)))
-        runs = F.regexp_count(s, F.lit(RUNS)) - F.regexp_count(s, F.lit(SEPARATORS))
-        return (UNEVEN * squares / n + RUN * runs + NEIGHBOUR * F.regexp_count(s, F.lit(NEIGHBOURS)) + LENGTH * n)
-
-    total = _let(F.regexp_replace(key, "=+$", ""), combined)
-    return F.greatest(F.lit(0), F.floor(COMMON + DECAY * total).cast("int"))
+        return F.struct(s.alias("s"), n.alias("n"), (squares / n).alias("squares"),
+                        (F.regexp_count(s, F.lit(RUNS)) - F.regexp_count(s, F.lit(SEPARATORS))).alias("runs"),
+                        F.regexp_count(s, F.lit(ALTERNATIONS)).alias("alternations"))
+
+    def combined(t: Column) -> Column:
+        level = F.when(t["s"].rlike("^[0-9]*$"), F.lit(0.0))
+        for e in ENCODINGS:
+            chi_squared = e.size * t["squares"] - t["n"]
+            level = level.when(t["s"].rlike(e.symbols), e.constant + e.chi_squared * chi_squared + e.runs * t["runs"]
+                               + e.alternations * t["alternations"] + e.length * t["n"])
+        return level
+
+    total = _let(_let(F.regexp_replace(key, "=+$", ""), tested), combined)
+    return F.greatest(F.lit(0), F.floor(total).cast("int"))
 
 
 def _candidates(text: Column) -> Column:
