@@ -12,6 +12,7 @@ import string
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from tripforge.llm import language_mix, packing, pseudonyms, secret_scan, token_store, toxic_spans, url_rules
 from tripforge.llm.tokens import WordTokenizer
@@ -23,10 +24,12 @@ ODD = [None, "", " ", "  a  b ", "a  b", "\n x", "It's 't Foo's 's.", "x\n\ny z"
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_word_cache_gives_the_tokenizers_ids(tokenizer_dir, name):
+    library = Tokenizer.from_file(f"{tokenizer_dir}/{name}")
     tokenizer = WordTokenizer(f"{tokenizer_dir}/{name}")
+    assert len(library.encode("<|endoftext|>", add_special_tokens=False).ids) == 1
     for _ in range(2):  # new words, then cached ones
         ids, offsets = tokenizer.encode(pa.array(ODD))
-        whole = [tokenizer._one(t or "") for t in ODD]
+        whole = [library.encode(t or "", add_special_tokens=False).ids for t in ODD]
         assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:], strict=True)] == whole
 
 
@@ -174,10 +177,10 @@ def test_languages(spark):
     parts = {"aa": "bo ba bi bu", "bb": "ket kit kut kat"}
     rows = [(" ".join(random.Random(i).choices(parts[k].split(), k=20)), k) for i in range(30) for k in parts]
     model = language_mix.learn(spark.createDataFrame([*rows, (None, "aa"), ("bo", None)], "text string, lang string"))
-    texts = ["bo ba bo", "KIT kut", "bo bi bu ba bo bi ket kit kut kat ket kit kit", None, "12 ...", ""]
+    texts = ["bo ba bo", "KIT kut", "bo bi bu ba bo bi ket kit kut kat ket kit kit", None, "12 ...", "", "\u00bd \u00b2"]
     found = {r.doc_id: r for r in language_mix.identify(
         spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()}
-    assert [found[i].lang_pred for i in range(6)] == ["aa", "bb", "bb", "und", "und", "und"]
+    assert [found[i].lang_pred for i in range(7)] == ["aa", "bb", "bb", "und", "und", "und", "und"]
     assert set(found[2].lang_mix) == {"aa", "bb"} and found[3].lang_score == 0
 
 

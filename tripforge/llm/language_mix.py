@@ -9,7 +9,6 @@ on, and the set with the best likelihood after a penalty per language is kept.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +22,6 @@ from tripforge.llm.texts import split_words, text_slices
 BINS = 1 << 16        # trigrams are hashed to this many counters
 SLICE = 2 << 20
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass(frozen=True)
@@ -42,7 +40,7 @@ def _words(text: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
     """Words with a letter, in lower case."""
     codes, vocabulary, offsets = split_words(text)
     words = [w.lower() for w in vocabulary.to_pylist()]
-    spoken = np.array([bool(_LETTER.search(w)) for w in words], bool)[codes]
+    spoken = np.array([any(map(str.isalpha, w)) for w in words], bool)[codes]
     return codes[spoken], words, np.r_[0, np.cumsum(spoken)][offsets]
 
 

@@ -9,6 +9,7 @@ encoding each text as a whole.
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -26,14 +27,17 @@ _GATHERED = 1 << 16
 class WordTokenizer:
     """Encodes Arrow arrays of texts with a tokenizer file of the tokenizers library.
 
-    Special tokens that are spelled out in a text count as ordinary text.
+    A special token that is spelled out in a text gets its own id, as it does in the
+    library; without ``special_tokens`` it counts as ordinary text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special_tokens: bool = True):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not special_tokens
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if t.special and special_tokens]
+        self.special = "|".join(map(re.escape, special))
         # Either white space vanishes, or a word's ids include the space before it.
         self.drops_space = self._one("a \n b") == self._one("a") + self._one("b")
         self.lowers = self._one("AbC") == self._one("abc")
@@ -104,6 +108,21 @@ class WordTokenizer:
         """
         if len(self.starts) > CACHED_WORDS:
             self._clear()
+        if self.special:
+            marked = pc.fill_null(pc.match_substring_regex(text, self.special), False)
+            whole = np.flatnonzero(marked.to_numpy(zero_copy_only=False))
+            if len(whole):
+                return self._whole(*self._encode(pc.if_else(marked, "", text)), whole, text)
+        return self._encode(text)
+
+    def _whole(self, ids: np.ndarray, ends: np.ndarray, whole: np.ndarray, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same ids, with those texts added that have to be encoded in one piece."""
+        parts = [ids[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+        for t, own in zip(whole, self._ids(text.take(pa.array(whole)).to_pylist()), strict=True):
+            parts[t] = own
+        return np.concatenate(parts), np.r_[0, np.cumsum([len(p) for p in parts])]
+
+    def _encode(self, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self.drops_space:
             codes, vocabulary, offsets = split_words(pc.ascii_lower(text) if self.lowers else text)
             slots = self._lookup(vocabulary)[codes] if len(codes) else codes
@@ -132,12 +151,7 @@ class WordTokenizer:
         firsts = offsets[:-1][wanted[offsets[:-1]]]
         slots[firsts] = self._lookup(words.take(pa.array(codes[firsts])))
         ids, ends = self._gather(slots[wanted], np.r_[0, np.cumsum(wanted)][offsets])
-        if not len(whole):
-            return ids, ends
-        parts = [ids[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
-        for t, own in zip(whole, self._ids(text.take(pa.array(whole)).to_pylist()), strict=True):
-            parts[t] = own
-        return np.concatenate(parts), np.r_[0, np.cumsum([len(p) for p in parts])]
+        return self._whole(ids, ends, whole, text) if len(whole) else (ids, ends)
 
     def _gather(self, slots: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         lengths = self.lengths[slots]
