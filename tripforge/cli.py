@@ -1,7 +1,8 @@
 """Command line for the jobs, for ``spark-submit tripforge/cli.py <job> ...``.
 
 Jobs: ``monthly-run`` (ingest, clean, gold, load), ``clean`` (bronze to
-silver), ``gold`` (silver files to gold CSV) and ``load`` (a lake's gold
+silver), ``clean-changed`` (only new and changed files), ``retry`` (files that failed
+before), ``correct`` (corrected files up to the star tables), ``gold`` (silver files to gold CSV) and ``load`` (a lake's gold
 export into the star tables). Each prints one line per result row.
 """
 
@@ -13,7 +14,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from tripforge.jobs.changes import clean_changed_files, retry_dead_letters
 from tripforge.jobs.cleaning import bronze_to_silver
+from tripforge.jobs.corrections import apply_corrections
 from tripforge.jobs.gold import SCOPES, silver_lake_to_gold
 from tripforge.jobs.monthly import monthly_run
 from tripforge.jobs.warehouse import load_warehouse
@@ -37,6 +40,18 @@ def _parser() -> argparse.ArgumentParser:
     clean.add_argument("--lake", required=True)
     clean.add_argument("--work", required=True)
     clean.add_argument("--year", type=int, default=2024)
+    for name, text in (("clean-changed", "clean only files that are new or were written again"),
+                       ("retry", "clean the files that failed before and are still open")):
+        changed = sub.add_parser(name, help=text)
+        changed.add_argument("--lake", required=True)
+        changed.add_argument("--work", required=True, help="a new folder")
+        changed.add_argument("--year", type=int, default=2024)
+    correct = sub.add_parser("correct", help="take in corrected files and compare the monthly figures")
+    correct.add_argument("--lake", required=True)
+    correct.add_argument("--warehouse", required=True)
+    correct.add_argument("--corrections", required=True, help="root of the corrected files, under their bronze keys")
+    correct.add_argument("--work", required=True, help="a new folder")
+    correct.add_argument("--year", type=int, default=2024)
     gold = sub.add_parser("gold", help="build the gold CSV folders from the lake's silver files")
     gold.add_argument("--lake", required=True)
     gold.add_argument("--gold", required=True)
@@ -61,6 +76,7 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"tripforge-{args.job}").getOrCreate()
     dead = f"{args.lake.rstrip('/')}/_dead_letters"
+    record = f"{args.lake.rstrip('/')}/_cleaned_files"
     if args.job == "monthly-run":
         out = monthly_run(spark, args.lake, args.warehouse, args.work, args.year,
                           _months(args.months), args.publisher_root, args.fetch_root, args.batch)
@@ -68,6 +84,15 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "clean":
         run = bronze_to_silver(spark, args.lake, args.work, args.year, dead_letter_path=dead)
         rows = [{"files": run.files, "bad_files": run.bad_files, "rows_written": run.rows_written}]
+    elif args.job == "clean-changed":
+        rows = [r.asDict() for r in clean_changed_files(
+            spark, args.lake, args.work, record, args.year, dead).select("path", "status").collect()]
+    elif args.job == "retry":
+        rows = [r.asDict() for r in retry_dead_letters(
+            spark, args.lake, args.work, record, dead, args.year).select("path", "status").collect()]
+    elif args.job == "correct":
+        rows = [r.asDict() for r in apply_corrections(
+            spark, args.corrections, args.lake, args.warehouse, args.work, record, args.year, dead).collect()]
     elif args.job == "gold":
         out = silver_lake_to_gold(spark, args.lake, args.gold, args.work, args.scope, dead)
         rows = [r.asDict() for r in out.collect()]
