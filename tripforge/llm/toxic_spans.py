@@ -54,6 +54,8 @@ class Model:
 
 # Scores every text the same and far below one half.
 NO_EVIDENCE = Model({}, -12.0, np.zeros((2, 2)), 0.0, -3.0)
+# Text bytes scored at once: every word takes several numbers.
+SLICE = 2 << 20
 BEGINNING = 4  # letters of a word's beginning
 
 
@@ -288,8 +290,10 @@ def tag_documents(documents: DataFrame, model: Model) -> DataFrame:
     span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Workers are shared by the stages of a session: return what earlier ones left.
+        pa.default_memory_pool().release_unused()
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, max_bytes=SLICE):
                 scores, spans = score_texts(part.column("text"), model)
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(scores), pa.array((scores >= 0.5).astype(np.int32)),
