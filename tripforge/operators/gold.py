@@ -103,6 +103,22 @@ def pickup_location_fact(trips: DataFrame, by: Sequence[str] = (),
     )
 
 
+def daily_route_fact(trips: DataFrame, routes: DataFrame) -> DataFrame:
+    """Trips, revenue and distance per pickup date and route id.
+
+    ``routes`` is a route dimension. Trips are totalled before they meet it, so what is
+    joined is a row per date and route. Totals of routes that it lacks stay, without an id.
+    """
+    route = ["PULocationID", "DOLocationID"]
+    totals = trips.groupBy(date_of("tpep_pickup_datetime").alias("date"), *route).agg(
+        F.count(F.lit(1)).alias("total_trips"),
+        *[sum_skip_missing(column).alias(name) for name, column in _MONTHLY_SUMS.items()],
+        sum_skip_missing("trip_distance").alias("total_distance"))
+    known = routes.select("location_id", *[F.col(c).alias(f"known_{c}") for c in route])
+    same = [F.col(c).eqNullSafe(F.col(f"known_{c}")) for c in route]
+    return totals.join(known, same, "left").select("date", "location_id", *[c for c in totals.columns if c not in ("date", *route)])
+
+
 def trip_calendar(trips: DataFrame, keys: Sequence[str] = (SILVER_FILE, SOURCE_ROW)) -> DataFrame:
     """Calendar attributes of every trip's pickup time."""
     ts = F.col("tpep_pickup_datetime")
@@ -224,6 +240,22 @@ def location_dimension(trips: DataFrame, file_col: str = SILVER_FILE,
     return ids.select(*by, F.col("location_id").cast("bigint"), "PULocationID", "DOLocationID")
 
 
+def unknown_routes(trips: DataFrame, routes: DataFrame, last_id: int, file_col: str = SILVER_FILE,
+                   row_col: str = SOURCE_ROW) -> DataFrame:
+    """The routes of ``trips`` that the dimension ``routes`` lacks, as further rows of it.
+
+    Their ids are the whole numbers after ``last_id``, in the order of each route's first
+    trip by file and row.
+    """
+    route = ["PULocationID", "DOLocationID"]
+    firsts = (trips.groupBy(*route, file_col).agg(F.min(row_col).alias(row_col))
+              .groupBy(*route).agg(F.min(F.struct(file_col, row_col)).alias("first")))
+    known = routes.select(*[F.col(c).alias(f"known_{c}") for c in route])
+    same = [F.col(c).eqNullSafe(F.col(f"known_{c}")) for c in route]
+    unknown = firsts.join(known, same, "left_anti").select(*route, "first.*")
+    return number_rows(unknown, file_col, row_col).select((F.col(_POS) + last_id).alias("location_id"), *route)
+
+
 def last_file(trips: DataFrame, file_col: str = SILVER_FILE,
               files: DataFrame | None = None) -> DataFrame:
     """Rows of the file whose key is greatest in code-point order.

@@ -13,10 +13,14 @@ def _raw(name: str) -> str:
     return resources.files(__name__).joinpath(f"{name}.sql").read_text()
 
 
+def with_silver_rows(statement: str) -> str:
+    """``statement`` with the query of the silver rows in place of ``{silver_rows}``."""
+    return statement.format(silver_rows=_raw("silver_rows").split("\n", 1)[1])
+
+
 def reference_sql(name: str) -> str:
     """The statement for report ``name``, with shared sub-queries filled in."""
-    silver = _raw("silver_rows").split("\n", 1)[1]
-    return _raw(name).format(silver_rows=silver)
+    return with_silver_rows(_raw(name))
 
 
 def available() -> list[str]:

@@ -123,6 +123,12 @@ def location_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.location_dimension(silver_rows(spark, tables_dir))
 
 
+def daily_route_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, revenue and distance of silver trips per pickup date and route id."""
+    silver = silver_rows(spark, tables_dir)
+    return gold.daily_route_fact(silver, gold.location_dimension(silver))
+
+
 def first_occurrence_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Position of every silver trip in (silver_file, source_row) order."""
     rows = silver_rows(spark, tables_dir).select(SILVER_FILE, SOURCE_ROW)

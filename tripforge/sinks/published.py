@@ -34,6 +34,15 @@ def write_load(tables: dict[str, DataFrame], root: str, load: str) -> None:
         typed.write.mode("overwrite").parquet(f"{root.rstrip('/')}/loads/{load}/{table}")
 
 
+def switch_readers(root: str, load: str) -> None:
+    """Make ``load`` the one that readers use, in one step."""
+    filesystem, base = filesystem_of(root)
+    part = f"{base.rstrip('/')}/published.{uuid.uuid4().hex}"
+    with filesystem.open_output_stream(part) as file:
+        file.write(load.encode())
+    filesystem.move(part, f"{base.rstrip('/')}/published")
+
+
 def publish(tables: dict[str, DataFrame], root: str, load: str) -> bool:
     """Write all four star tables as ``load`` and switch readers to it.
 
@@ -47,11 +56,7 @@ def publish(tables: dict[str, DataFrame], root: str, load: str) -> bool:
     if published_load(root) == load:
         return False
     write_load(tables, root, load)
-    filesystem, base = filesystem_of(root)
-    part = f"{base.rstrip('/')}/published.{uuid.uuid4().hex}"
-    with filesystem.open_output_stream(part) as file:
-        file.write(load.encode())
-    filesystem.move(part, f"{base.rstrip('/')}/published")
+    switch_readers(root, load)
     return True
 
 
