@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripforge.llm.texts import text_slices
-from tripforge.llm.tokens import with_end, word_tokenizer
+from tripforge.llm.tokens import ENCODED_BYTES, with_end, word_tokenizer
 from tripforge.workspace import new_work_dir
 
 # Independent numberings per length, so that no frequent length falls to one task.
@@ -106,7 +106,7 @@ def cut_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: int)
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_tokenizer(tokenizer)
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, max_bytes=ENCODED_BYTES):
                 ids, offsets = with_end(*encoder.encode(part.column("text")), end_id)
                 ids = ids.astype("<u4")
                 rows, piece, start, length, crc = [], [], [], [], []

@@ -26,7 +26,11 @@ def plain_word(word: str) -> str:
 
 def text_slices(batch: pa.RecordBatch, column: str = "text",
                 max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batch in consecutive slices of about ``max_bytes`` of text each."""
+    """The batch in consecutive slices of about ``max_bytes`` of text each.
+
+    Afterwards memory that is no longer used goes back to the system: a session's
+    stages share their Python workers, so what one keeps the next one lacks.
+    """
     if not batch.num_rows:
         return
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
@@ -34,6 +38,7 @@ def text_slices(batch: pa.RecordBatch, column: str = "text",
     starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
     for a, b in zip(starts, np.r_[starts[1:], batch.num_rows], strict=True):
         yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(text: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:

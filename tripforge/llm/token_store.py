@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripforge.llm.texts import text_slices
-from tripforge.llm.tokens import with_end, word_tokenizer
+from tripforge.llm.tokens import ENCODED_BYTES, with_end, word_tokenizer
 from tripforge.workspace import new_work_dir
 
 MAGIC, VERSION = b"TANS", 1
@@ -128,7 +128,7 @@ _BLOCKS = ("part int, block int, first long, n_ids long, doc_ids array<long>, le
 def _encode_ids(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
     encoder = word_tokenizer(tokenizer)
     for batch in batches:
-        for part in text_slices(batch):
+        for part in text_slices(batch, max_bytes=ENCODED_BYTES):
             ids, offsets = with_end(*encoder.encode(part.column("text")), end_id)
             data = ids.astype("<u2" if encoder.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
             rows = [data[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]

@@ -20,8 +20,13 @@ from tripforge.llm.texts import hash_words, split_words
 
 CACHED_WORDS = 2_000_000
 _LINE_WORDS = 200
+# Lines or texts that go through the tokenizer at once: what it returns takes some
+# hundred bytes per token.
+_ENCODED = 64
 # Words whose ids are copied at once.
 _GATHERED = 1 << 16
+# Text bytes handled at once: every word takes several numbers.
+ENCODED_BYTES = 4 << 20
 
 
 class WordTokenizer:
@@ -48,17 +53,17 @@ class WordTokenizer:
     def _clear(self) -> None:
         # Sorted hashes of the known words, and where the ids of each are.
         self.known = np.zeros(0, np.uint64)
-        self.slots = np.zeros(0, np.int64)
+        self.slots = np.zeros(0, np.int32)
         self.starts = np.zeros(0, np.int64)
-        self.lengths = np.zeros(0, np.int64)
+        self.lengths = np.zeros(0, np.int32)
         self.pool = np.zeros(0, np.uint32)
 
     def _one(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, np.uint32) for e in found]
+        return [np.array(e.ids, np.uint32) for a in range(0, len(texts), _ENCODED)
+                for e in self.tokenizer.encode_batch_fast(texts[a:a + _ENCODED], add_special_tokens=False)]
 
     def _learn(self, hashes: np.ndarray, words: list[str], lead: str) -> None:
         """Encode words many to a line; the mark between them tells them apart."""
@@ -84,9 +89,9 @@ class WordTokenizer:
         order = np.argsort(hashes)
         at = np.searchsorted(self.known, hashes[order])
         self.known = np.insert(self.known, at, hashes[order])
-        self.slots = np.insert(self.slots, at, len(self.starts) + order)
+        self.slots = np.insert(self.slots, at, (len(self.starts) + order).astype(np.int32))
         self.starts = np.concatenate([self.starts, begin])
-        self.lengths = np.concatenate([self.lengths, added])
+        self.lengths = np.concatenate([self.lengths, added.astype(np.int32)])
         self.pool = np.concatenate([self.pool, *pieces])
 
     def _lookup(self, words: pa.Array, lead: str = "") -> np.ndarray:

@@ -290,8 +290,6 @@ def tag_documents(documents: DataFrame, model: Model) -> DataFrame:
     span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Workers are shared by the stages of a session: return what earlier ones left.
-        pa.default_memory_pool().release_unused()
         for batch in batches:
             for part in text_slices(batch, max_bytes=SLICE):
                 scores, spans = score_texts(part.column("text"), model)
