@@ -6,6 +6,7 @@ gathered by code, so the per-word cost stays a few array operations.
 
 from __future__ import annotations
 
+import ctypes
 import re
 from collections.abc import Iterator
 
@@ -24,13 +25,21 @@ def plain_word(word: str) -> str:
     return _EDGE.sub("", word.lower())
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text",
-                max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batch in consecutive slices of about ``max_bytes`` of text each.
+def return_memory() -> None:
+    """Give memory that is no longer used back to the system.
 
-    Afterwards memory that is no longer used goes back to the system: a session's
-    stages share their Python workers, so what one keeps the next one lacks.
+    A session's stages share their Python workers, so what one keeps the next one lacks.
     """
+    pa.default_memory_pool().release_unused()
+    # The C library keeps what numpy has freed; not every C library can return it.
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def text_slices(batch: pa.RecordBatch, column: str = "text",
+                max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch in consecutive slices of about ``max_bytes`` of text each; then memory is returned."""
     if not batch.num_rows:
         return
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
@@ -38,7 +47,7 @@ def text_slices(batch: pa.RecordBatch, column: str = "text",
     starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
     for a, b in zip(starts, np.r_[starts[1:], batch.num_rows], strict=True):
         yield batch.slice(a, b - a)
-    pa.default_memory_pool().release_unused()
+    return_memory()
 
 
 def split_words(text: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
