@@ -5,6 +5,7 @@ All personal data, credentials and insults here are made up for the tests.
 
 from __future__ import annotations
 
+import os
 import random
 import re
 import string
@@ -238,6 +239,15 @@ def test_no_text_is_toxic_without_labels_of_both_kinds(spark, labels):
     assert len(set(scores)) == 1 and scores[0] < 0.5 and not any(spans)
 
 
+def test_toxicity_is_learned_in_a_task(spark, monkeypatch):
+    """The driver has no room for the texts of a sample; here the model only tells which process made it."""
+    monkeypatch.setattr(toxic_spans, "fit", lambda texts, labels, s: (os.getpid(), list(texts), labels))
+    rows = spark.createDataFrame([(1, "a", 0), (2, "b", 1), (2, "bc", 1), (3, None, 1)], "doc_id long, text string, toxic int")
+    process, texts, labels = toxic_spans.fit_on(rows.drop("toxic"), rows.drop("text"))
+    assert process != os.getpid()
+    assert (texts, labels) == (["a", "bc"], [0, 1])
+
+
 def test_toxicity_of_many_rare_insults():
     rng = random.Random(9)
     names = ["".join(rng.choices(string.ascii_lowercase, k=7)) for _ in range(4300)]

@@ -15,9 +15,9 @@ one half are reported as offending spans.
 
 from __future__ import annotations
 
+import pickle
 import re
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
 from math import exp, lgamma, log
@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripforge.llm.texts import plain_word, split_words, text_slices
+from tripforge.llm.texts import plain_word, return_memory, split_words, text_slices
 
 
 @dataclass(frozen=True)
@@ -101,10 +101,10 @@ def marginals(odds: np.ndarray, offsets: np.ndarray, transitions: np.ndarray) ->
     return out
 
 
-def _significant(counts: dict[str, tuple[int, int]], share: float, tested: int, false_share: float) -> set[str]:
-    """Features in more toxic documents than chance explains, by the Benjamini-Hochberg rule.
+def _significant(toxic: np.ndarray, other: np.ndarray, share: float, tested: int, false_share: float) -> np.ndarray:
+    """Which features are in more toxic documents than chance explains, by the Benjamini-Hochberg rule.
 
-    ``counts`` has the toxic and other documents of each feature that may be
+    ``toxic`` and ``other`` count the documents of each feature that may be
     reported, out of ``tested`` features; ``share`` is that of toxic documents.
     """
 
@@ -115,51 +115,63 @@ def _significant(counts: dict[str, tuple[int, int]], share: float, tested: int,
         return sum(exp(lgamma(n + 1) - lgamma(k + 1) - lgamma(n - k + 1) + k * log(share) + (n - k) * log(1 - share))
                    for k in range(c, n + 1))
 
-    p = sorted(chance(*c) for c in counts.values())
-    limit = max((x for k, x in enumerate(p, 1) if x * tested <= false_share * k), default=-1.0)
-    return {f for f, c in counts.items() if chance(*c) <= limit}
+    p = np.array([chance(*c) for c in zip(toxic.tolist(), other.tolist(), strict=True)])
+    limit = max((x for k, x in enumerate(sorted(p), 1) if x * tested <= false_share * k), default=-1.0)
+    return p <= limit
 
 
-def _marking_features(docs: list[list[str]], toxic: np.ndarray, s: Settings) -> set[str]:
-    counts, contexts = (Counter(), Counter()), defaultdict(set)
-    for words, label in zip(docs, toxic, strict=True):
-        counts[int(label)].update({f for w in set(words) for f in (w, _beginning(w)) if f})
+def _marking_features(codes: np.ndarray, offsets: np.ndarray, features: np.ndarray, toxic: np.ndarray,
+                      s: Settings) -> np.ndarray:
+    """Whether each feature marks toxicity.
+
+    Word ``codes[i]`` has the features ``features[codes[i]]``: itself and its beginning; feature 0 is none.
+    """
+    size = int(features.max()) + 1
+    counts = np.zeros((2, size), np.int64)
+    for a, b, label in zip(offsets[:-1], offsets[1:], toxic, strict=True):
+        counts[int(label), np.unique(features[codes[a:b]])] += 1
+    counts[:, 0] = 0
     n = max(1, int(toxic.sum())), max(1, int((toxic == 0).sum()))
-    often = {f: (c, counts[0][f]) for f, c in counts[1].items()
-             if c >= s.min_contexts and c / n[0] >= s.min_ratio * (counts[0][f] + 0.5) / n[1]}
-    tested = sum(c + counts[1][f] >= s.min_contexts for f, c in counts[0].items())
-    tested += sum(c >= s.min_contexts and f not in counts[0] for f, c in counts[1].items())
-    often = _significant(often, n[0] / sum(n), tested, s.false_marks)
-    for words, label in zip(docs, toxic, strict=True):
-        for k, word in enumerate(words if label else []):
-            for f in (word, _beginning(word)):
-                if f in often:
-                    contexts[f].add((words[k - 1] if k else "", *words[k + 1:k + 2]))
-    return {f for f in often if len(contexts[f]) >= s.min_contexts}
-
-
-def fit(texts: list[str], labels: list[int], s: Settings | None = None) -> Model:
-    """Learn the field from a bounded list of labelled texts.
+    often = np.flatnonzero((counts[1] >= s.min_contexts) & (counts[1] / n[0] >= s.min_ratio * (counts[0] + 0.5) / n[1]))
+    tested = int((counts.sum(axis=0) >= s.min_contexts).sum())
+    often = often[_significant(counts[1, often], counts[0, often], n[0] / sum(n), tested, s.false_marks)]
+
+    marks = np.zeros(size, bool)
+    marks[often] = True
+    at = np.flatnonzero(marks[features].any(axis=1)[codes])
+    document = np.searchsorted(offsets, at, side="right") - 1
+    at, document = at[toxic[document] == 1], document[toxic[document] == 1]
+    first, last = at == offsets[document], at + 1 == offsets[document + 1]
+    before = np.where(first, 0, features[codes[at - 1], 0])
+    after = np.where(last, -1, features[codes[(at + 1) % max(1, len(codes))], 0])
+    seen = np.concatenate([np.c_[features[codes[at], k], before, after] for k in (0, 1)])
+    contexts = np.bincount(np.unique(seen[marks[seen[:, 0]]], axis=0)[:, 0], minlength=size)
+    return marks & (contexts >= s.min_contexts)
+
+
+def fit(texts: Iterable[str], labels: list[int], s: Settings | None = None) -> Model:
+    """Learn the field from a bounded number of labelled texts.
 
     Where no word tells toxic texts from others, as with labels of one kind
     only, the model finds nothing toxic.
     """
     s = s or Settings()
-    plain = cache(plain_word)
-    docs = [[plain(w) for w in (text or "").split()] for text in texts]
     toxic = np.asarray(labels, np.int64)
-    marks = _marking_features(docs, toxic, s)
-    if not marks or toxic.all():
-        return NO_EVIDENCE
-    ids: dict[str, int] = {"": 0}
+    # Most words are rare, so each is kept once and stands for itself by its number.
     vocabulary: dict[str, int] = {}
-    codes = np.array([vocabulary.setdefault(w, len(vocabulary)) for d in docs for w in d], np.int64)
+    docs = [np.fromiter((vocabulary.setdefault(plain_word(w), len(vocabulary)) for w in (text or "").split()), np.int64)
+            for text in texts]
     offsets = np.r_[0, np.cumsum([len(d) for d in docs])].astype(np.int64)
-    features = np.array([[ids.setdefault(w, len(ids)), ids.setdefault(_beginning(w), len(ids))]
-                         for w in vocabulary] or [[0, 0]])
-    is_mark = np.array([w in marks or _beginning(w) in marks for w in vocabulary] or [False])
-    owner = np.repeat(np.arange(len(docs)), np.diff(offsets))
-    truth = (is_mark[codes] & (toxic[owner] == 1)).astype(float)
+    codes = np.concatenate([np.zeros(0, np.int64), *docs])
+    del docs
+    ids: dict[str, int] = {"": 0}
+    features = np.fromiter((ids.setdefault(f, len(ids)) for w in vocabulary or [""] for f in (w, _beginning(w))),
+                           np.int64).reshape(-1, 2)
+    del vocabulary
+    marks = _marking_features(codes, offsets, features, toxic, s)
+    if not marks.any() or toxic.all():
+        return NO_EVIDENCE
+    truth = (marks[features].any(axis=1)[codes] & (np.repeat(toxic, np.diff(offsets)) == 1)).astype(float)
     # Long texts are cut into several chains, since all chains advance word by word.
     chains = np.unique(np.concatenate(
         [offsets, *(np.arange(a, b, s.run) for a, b in zip(offsets[:-1], offsets[1:], strict=True))]))
@@ -247,8 +259,8 @@ def fit_on(documents: DataFrame, labels: DataFrame, settings: Settings | None =
     ``toxic``. The sample is chosen by a hash of doc_id, half from each label, so
     a rare label is represented; together its texts have at most
     ``settings.sample_chars`` characters, or one text of each label if that is
-    longer. Only ids and text lengths are joined and sorted; the texts of the
-    sample are fetched by its ids. Null doc_ids, labels and texts are left out, of
+    longer. Only ids and text lengths are joined and sorted; one task gets the texts
+    of the sample by its ids and learns from them. Null doc_ids, labels and texts are left out, of
     repeated doc_ids one row counts; no usable row gives a model that scores every
     document the same, below one half.
     """
@@ -266,12 +278,24 @@ def fit_on(documents: DataFrame, labels: DataFrame, settings: Settings | None =
         chosen |= {r["doc_id"]: label for r in rows[:fitting]}
     if not chosen:
         return NO_EVIDENCE
-    ids = documents.sparkSession.createDataFrame([(i,) for i in chosen], documents.select("doc_id").schema)
-    texts: dict = {}
-    for row in documents.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(ids), "doc_id").collect():
-        texts[row["doc_id"]] = max(row["text"], texts.get(row["doc_id"], ""), key=lambda t: (len(t), t))
-    order = [i for i in chosen if i in texts]
-    return fit([texts[i] for i in order], [chosen[i] for i in order], s)
+    ids = documents.sparkSession.createDataFrame(
+        [(i, k, label) for k, (i, label) in enumerate(chosen.items())],
+        documents.select("doc_id", F.lit(0).alias("place"), F.lit(0).alias("label")).schema)
+    sample = documents.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(ids), "doc_id")
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, tuple[str, int]] = {}
+        for batch in batches:
+            for place, text, label in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                found[place] = max((text, label), found.get(place, ("", label)), key=lambda x: (len(x[0]), x[0]))
+        order = sorted(found)
+        model = fit((found.pop(k)[0] for k in order), [found[k][1] for k in order], s)
+        yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(model)]})
+        return_memory()
+
+    # The sample is bounded, so one task can learn from it, and its texts stay off the driver.
+    learned = sample.select("place", "text", "label").repartition(1).mapInArrow(learn, "model binary").first()
+    return pickle.loads(learned["model"])
 
 
 def tag_documents(documents: DataFrame, model: Model) -> DataFrame:
